@@ -18,11 +18,29 @@ TABLES = (
 )
 
 
+# Tables with one row per feed line or sheet row: the ones that grow with
+# the data and carry the per-row parsing work.
+ROW_TABLES = ("realized_rows", "daily_rows", "statement_cells")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table already scans in many splits and is returned as it is; a
+    small one (a single file or row group) would leave all per-row parsing
+    to one task, so it is redistributed round-robin over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the input tables of one folder, e.g. ``Tables(spark, d).feed_files``."""
 
@@ -32,5 +50,6 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            return spread(df) if name in ROW_TABLES else df
         raise AttributeError(name)

@@ -42,6 +42,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
+        # rebalance: one writer per partition value, and adaptive execution
+        # splits a partition value that holds too many rows
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
