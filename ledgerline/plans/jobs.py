@@ -373,3 +373,8 @@ def position_summary_by_date(spark: SparkSession, source: str) -> DataFrame:
     summary, _ = statements.position_summary(Tables(spark, source).statement_cells, by_date=True)
     return summary.select("statement_date", "Account", "is_total", *statements.MEASURES_OUT).orderBy(
         "statement_date", "is_total", "Account")
+
+
+def rerun_differences(spark: SparkSession, source: str) -> DataFrame:
+    """Differences between a repeated report request and the one before it."""
+    return runs.rerun_differences(_book(spark, source)).orderBy("report", "later_run_id", "is_total", "account", "measure")

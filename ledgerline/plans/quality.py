@@ -92,7 +92,9 @@ def silent_listed_accounts(feed_files, realized_rows, daily_rows, account_list)
     present = keys.join(checked_broadcast(listed), keys["key"] == listed["account"], "left_semi").select(
         "feed", "business_date", F.col("key").alias("account")
     )
-    return grid.join(present, ["feed", "business_date", "account"], "left_anti")
+    return grid.join(present, ["feed", "business_date", "account"], "left_anti").select(
+        "feed", "business_date", "list_name", "account"
+    )
 
 
 def missing_feed_files(feed_files: DataFrame) -> DataFrame:
