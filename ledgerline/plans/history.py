@@ -30,6 +30,7 @@ from ledgerline.operators.reconcile import reconcile
 from ledgerline.operators.sizing import checked_broadcast
 from ledgerline.operators.summary import with_total
 from ledgerline.sources.feeds import current_of_feed
+from ledgerline.storage import materialize
 
 DEFAULT_LIST = "core_pl"
 
@@ -104,22 +105,19 @@ def feed_summary(
     none of the date's file headers, or a kept line holds malformed text in
     one.
     """
-    from ledgerline.storage import storage_root
-
-    storage_root(feed_files.sparkSession)
     key = layout.FEED_KEY[feed]
     check = list(measures_for_check or measures)
     current = current_of_feed(feed_files, feed)
     sums = delivery_account_sums(rows, feed, measures, listed_accounts(account_list, list_name), current, check)
     cur_side = checked_broadcast(current.select("delivery_id", *by))
     # the only pass over the row table; every output below (summary rows,
-    # dates left out, stored partitions) reads these checkpointed sums
+    # dates left out, stored partitions) reads these materialized sums
     per_acct = (
         sums.join(cur_side, "delivery_id")
         .groupBy(*by, key)
         .agg(*[F.sum(m).alias(m) for m in measures], F.sum("bad_lines").alias("bad_lines"))
-        .checkpoint()
     )
+    per_acct = materialize(per_acct, "account-sums")
     # date checks: header coverage over the date's files, malformed kept lines
     header_ok = current.groupBy("business_date").agg(
         *[F.max(F.array_contains("header", m)).alias(f"has_{i}") for i, m in enumerate(check)]

@@ -47,3 +47,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
         df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def materialize(df: DataFrame, name: str = "part") -> DataFrame:
+    """Compute ``df`` once into Parquet under the session's checkpoint folder
+    and return a frame reading it back.
+
+    Used for small intermediate results (per-account sums, run resolutions)
+    that several outputs of one job reuse: the row tables are scanned once,
+    the lineage is cut, and a lost executor costs a re-read of the stored
+    files rather than a recomputation.  Unlike ``DataFrame.checkpoint``,
+    the input is computed a single time.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/ledgerline-work/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
