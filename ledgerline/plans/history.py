@@ -325,3 +325,43 @@ def account_day_sums(typed_realized: DataFrame) -> DataFrame:
         .groupBy("business_date", "entity", key)
         .agg(*[sum_amount(m).alias(m) for m in layout.REALIZED_MEASURES])
     )
+
+
+ROLLED = (("TodayRealizedPL", "MTDRealizedPL"), ("TodayCouponInterest", "MTDCouponInterest"))
+
+
+def mtd_rollforward_check(mtd_history_rows: DataFrame) -> DataFrame:
+    """Does each listed account's reported month-to-date P&L roll forward?
+
+    Input: the account rows of ``daily_mtd_history``.  Per account and
+    calendar month, the running sum of the today measure over the month's
+    business dates (a date without a line counts 0) is the expected
+    month-to-date figure; it is compared with the reported one.  The window
+    is partitioned by account and month, so it holds at most one month of
+    dates.  The first month of a history that starts mid-month has no
+    complete running sum; ``month_started`` says whether the account's first
+    line of the month is on the month's first business date in the history.
+
+    Columns: business_date, AccountNumber, then per pair (today, MTD):
+    the reported MTD, ``expected_<MTD>`` and ``<MTD>_gap`` (reported minus
+    expected), and ``rolls_forward`` (all gaps zero).
+    """
+    from pyspark.sql import Window as W
+
+    a = mtd_history_rows.where(~F.col("is_total")).withColumn("month", F.trunc("business_date", "month"))
+    firsts = a.groupBy("month").agg(F.min("business_date").alias("month_first"))
+    w = W.partitionBy(layout.DAILY_KEY, "month").orderBy("business_date").rowsBetween(W.unboundedPreceding, W.currentRow)
+    cols = ["business_date", layout.DAILY_KEY]
+    gaps = []
+    for today, mtd in ROLLED:
+        a = a.withColumn(f"expected_{mtd}", F.sum(today).over(w).cast(layout.SUM_TYPE))
+        a = a.withColumn(f"{mtd}_gap", (F.col(mtd) - F.col(f"expected_{mtd}")).cast(layout.SUM_TYPE))
+        cols += [mtd, f"expected_{mtd}", f"{mtd}_gap"]
+        gaps.append(F.col(f"{mtd}_gap") == 0)
+    a = a.withColumn("account_first", F.min("business_date").over(W.partitionBy(layout.DAILY_KEY, "month")))
+    a = a.join(firsts, "month")
+    return a.select(
+        *cols,
+        reduce(lambda x, y: x & y, gaps).alias("rolls_forward"),
+        (F.col("account_first") == F.col("month_first")).alias("month_started"),
+    )

@@ -378,3 +378,11 @@ def position_summary_by_date(spark: SparkSession, source: str) -> DataFrame:
 def rerun_differences(spark: SparkSession, source: str) -> DataFrame:
     """Differences between a repeated report request and the one before it."""
     return runs.rerun_differences(_book(spark, source)).orderBy("report", "later_run_id", "is_total", "account", "measure")
+
+
+def mtd_rollforward_check(spark: SparkSession, source: str) -> DataFrame:
+    """Reported month-to-date P&L against the running sum of the daily
+    figures, per listed account and business date."""
+    t = Tables(spark, source)
+    h = history.daily_mtd_history(t.feed_files, t.daily_rows, t.account_list)
+    return history.mtd_rollforward_check(h.rows).orderBy("business_date", "AccountNumber")

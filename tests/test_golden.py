@@ -238,3 +238,35 @@ def test_workbook_missing_known_column_fails(spark):
     assert [(r.workbook, r.reason) for r in failed.collect()] == [(book, "missing_column")]
     check = statements.statement_layout_check(cells).first()
     assert (list(check.missing_columns), check.ok) == (["Pool Factor"], False)
+
+
+def test_mtd_rollforward_against_brute_force(spark):
+    import datetime as dt
+
+    # made-up daily lines: A01 rolls forward, A02's MTD skips a day's P&L
+    hdr = ["AccountNumber", "TodayUnrealizedPL", "TodayRealizedPL", "TodayCouponInterest", "TodayTotalPL",
+           "MTDUnrealizedPL", "MTDRealizedPL", "MTDCouponInterest", "MTDTotalPL"]
+    days = ["20240102", "20240103", "20240104", "20240201"]
+    lines = {
+        "20240102": [("A01", "0", "1", "1", "0", "0", "1", "1", "0"), ("A02", "0", "5", "0", "0", "0", "5", "0", "0")],
+        "20240103": [("A01", "0", "2", "1", "0", "0", "3", "2", "0")],
+        "20240104": [("A01", "0", "3", "1", "0", "0", "6", "3", "0"), ("A02", "0", "1", "0", "0", "0", "1", "0", "0")],
+        "20240201": [("A01", "0", "4", "0", "0", "0", "4", "0", "0")],
+    }
+    f = Feeds()
+    for i, d in enumerate(days):
+        f.deliver(i + 1, "EAA", layout.DAILY, d, hdr, lines[d])
+    ff, _, dl = f.frames(spark)
+    h = history.daily_mtd_history(ff, dl, accounts(spark, LISTED)).rows
+    got = {(r.business_date.isoformat(), r.AccountNumber): (r.expected_MTDRealizedPL, r.MTDRealizedPL_gap, r.rolls_forward)
+           for r in history.mtd_rollforward_check(h).collect()}
+    # brute force: running sums per account and month over the lines above
+    want = {}
+    run = {}
+    for d in days:
+        for ln in lines[d]:
+            key = (ln[0], d[:6])
+            run[key] = run.get(key, 0) + D(ln[2])
+            gap = D(ln[6]) - run[key]
+            want[(dt.date(int(d[:4]), int(d[4:6]), int(d[6:])).isoformat(), ln[0])] = (run[key], gap, gap == 0)
+    assert got == want
