@@ -107,15 +107,28 @@ def feed_summary(
     """
     key = layout.FEED_KEY[feed]
     check = list(measures_for_check or measures)
-    current = current_of_feed(feed_files, feed)
-    sums = delivery_account_sums(rows, feed, measures, listed_accounts(account_list, list_name), current, check)
-    cur_side = checked_broadcast(current.select("delivery_id", *by))
-    # the only pass over the row table; every output below (summary rows,
-    # dates left out, stored partitions) reads these materialized sums
+    # the catalog of current deliveries (one row per file) is computed once
+    # and reused by every branch below
+    current = materialize(
+        current_of_feed(feed_files, feed).select("delivery_id", "business_date", "entity", "header"), "catalog"
+    )
+    needed = list(dict.fromkeys([*measures, *check]))
+    acc = checked_broadcast(listed_accounts(account_list, list_name).withColumnRenamed("account", "__acc"))
+    tag = checked_broadcast(current.select("delivery_id", *by))
+    # the only pass over the row table: keep listed accounts (semi join),
+    # keep current deliveries and tag their date (inner join), then sum per
+    # date and account with map-side partial aggregation; every output below
+    # (summary rows, dates left out, stored partitions) reads these
+    # materialized sums
     per_acct = (
-        sums.join(cur_side, "delivery_id")
+        rows.select("delivery_id", key, *needed)
+        .join(acc, F.col(key) == acc["__acc"], "left_semi")
+        .join(tag, "delivery_id")
         .groupBy(*by, key)
-        .agg(*[F.sum(m).alias(m) for m in measures], F.sum("bad_lines").alias("bad_lines"))
+        .agg(
+            *[F.sum(amount(m)).alias(m) for m in measures],
+            F.count(F.when(bad_line(check), 1)).alias("bad_lines"),
+        )
     )
     per_acct = materialize(per_acct, "account-sums")
     # date checks: header coverage over the date's files, malformed kept lines
@@ -131,7 +144,7 @@ def feed_summary(
         .distinct()
         .select("business_date", F.lit("malformed_amount").alias("reason"))
     )
-    left_out = no_measure.unionByName(malformed)
+    left_out = materialize(no_measure.unionByName(malformed), "left-out")
     bad_dates = left_out.select("business_date").distinct()
     ok_groups = current.select(*by).distinct().join(bad_dates, "business_date", "left_anti")
     accounts = per_acct.join(bad_dates, "business_date", "left_anti").select(
