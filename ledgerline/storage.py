@@ -65,3 +65,16 @@ def materialize(df: DataFrame, name: str = "part") -> DataFrame:
     path = f"{storage_root(spark)}/ledgerline-work/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
+    """Store a report, replacing the previous output: the whole output, or
+    with ``partition_by`` only the partitions ``df`` holds.  CSV output has a
+    header line."""
+    if partition_by:
+        replace_partitions(df, path, list(partition_by), fmt)
+        return
+    w = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        w = w.option("header", True)
+    w.save(path)
