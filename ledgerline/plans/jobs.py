@@ -45,29 +45,35 @@ CURRENT_COLUMNS = ["path", "entity", "feed", "business_date", "delivery_id", "re
 
 def current_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Latest delivery per feed path, upserted into a stored table keyed by
-    path (partitioned by business date).
+    path and partitioned by business month.
 
-    Only partitions whose content changed since the stored version are
-    rewritten; a path keeps one row however often the job runs.
+    Only the months whose content changed since the stored version are
+    rewritten (dynamic partition overwrite), so a rerun after new deliveries
+    updates rows in place and a path keeps exactly one row.
     """
     t = Tables(spark, source)
-    fresh = _current_deliveries(t.feed_files).select(*CURRENT_COLUMNS)
+    month = F.trunc("business_date", "month")
+    fresh = _current_deliveries(t.feed_files).select(*CURRENT_COLUMNS).withColumn("business_month", month)
+    types = dict(fresh.dtypes)
     path = table_location(spark, source, "current_deliveries")
     try:
-        stored = spark.read.parquet(path).select(*[F.col(c).cast(dict(fresh.dtypes)[c]).alias(c) for c in CURRENT_COLUMNS])
-        changed = fresh.join(stored, ["path", "delivery_id", "deliveries"], "left_anti").select("business_date").distinct()
-        # the changed business dates are few (one per new delivery at most)
-        days = [r[0] for r in changed.collect()]
-        if days:
-            hit = F.col("business_date").isin([d for d in days if d is not None])
-            if None in days:
-                hit = hit | F.col("business_date").isNull()
-            replace_partitions(fresh.where(hit), path, ["business_date"])
+        stored = spark.read.parquet(path).select(*[F.col(c).cast(types[c]).alias(c) for c in CURRENT_COLUMNS])
     except Exception as e:
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
-        replace_partitions(fresh, path, ["business_date"])
-    return spark.read.parquet(path).select(*[F.col(c).cast(dict(fresh.dtypes)[c]).alias(c) for c in CURRENT_COLUMNS])
+        stored = None
+    if stored is None:
+        replace_partitions(fresh, path, ["business_month"])
+    else:
+        changed = fresh.join(stored, ["path", "delivery_id", "deliveries"], "left_anti").select("business_month").distinct()
+        # the changed months are few (at most one per new delivery)
+        months = [r[0] for r in changed.collect()]
+        if months:
+            hit = F.col("business_month").isin([m for m in months if m is not None])
+            if None in months:
+                hit = hit | F.col("business_month").isNull()
+            replace_partitions(fresh.where(hit), path, ["business_month"])
+    return spark.read.parquet(path).select(*[F.col(c).cast(types[c]).alias(c) for c in CURRENT_COLUMNS])
 
 
 # ------------------------------------------------------------- typed feeds

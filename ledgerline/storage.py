@@ -28,10 +28,15 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Layout version of the stored tables; a change of a stored table's layout
+# bumps it, so tables written by an older layout are never read back.
+STORE_VERSION = "v3"
+
+
 def table_location(spark: SparkSession, source: str, name: str) -> str:
     """Folder of the stored table ``name`` derived from input folder ``source``."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/ledgerline/{tag}/{name}"
+    return f"{storage_root(spark)}/ledgerline/{STORE_VERSION}/{tag}/{name}"
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:

@@ -81,3 +81,21 @@ def test_backfill_restart_equals_one_run(spark):
     want = history.reconciliation_history(ff, rl, dl, acc).rows
     got = backfilled(spark, table).select(*want.columns)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def test_catalog_upsert_updates_in_place(spark):
+    from ledgerline.plans.jobs import current_deliveries
+
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    f = feeds()
+    first = [x for x in f.files if x[0] in (1, 3)]
+    spark.createDataFrame(first, FEED_FILES).write.mode("overwrite").parquet(f"{folder}/feed_files.parquet")
+    before = {r.path: (r.delivery_id, r.deliveries) for r in current_deliveries(spark, folder).collect()}
+    # the redelivery (2) of the first path arrives; the job runs again
+    spark.createDataFrame(f.files, FEED_FILES).write.mode("overwrite").parquet(f"{folder}/feed_files.parquet")
+    after = [(r.path, r.delivery_id, r.deliveries) for r in current_deliveries(spark, folder).collect()]
+    p1 = "inbound/EAA/2024/EAA_RealizedPL_20240104.csv"
+    assert before[p1] == (1, 1)
+    assert sorted(after) == sorted([(p1, 2, 2), ("inbound/EAA/2024/EAA_RealizedPL_20240105.csv", 3, 1),
+                                    ("inbound/EAA/2024/EAA_DailyPL_20240104.csv", 4, 1),
+                                    ("inbound/EAA/2024/EAA_DailyPL_20240105.csv", 5, 1)])
