@@ -268,6 +268,8 @@ def break_age(history: DataFrame) -> DataFrame:
     from pyspark.sql import Window as W
 
     breaks = reconciliation_breaks(history).select("business_date", "Account")
+    # one row per reconciled date: ranking them in a single window partition
+    # is bounded by the number of business dates, not by the data
     dates = history.select("business_date").distinct()
     ranked = dates.select("business_date", F.dense_rank().over(W.orderBy("business_date")).alias("date_rank"))
     b = breaks.join(ranked, "business_date")

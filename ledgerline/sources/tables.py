@@ -35,8 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     small one (a single file or row group) would leave all per-row parsing
     to one task, so it is redistributed round-robin over the cores first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -270,3 +270,27 @@ def test_mtd_rollforward_against_brute_force(spark):
             gap = D(ln[6]) - run[key]
             want[(dt.date(int(d[:4]), int(d[4:6]), int(d[6:])).isoformat(), ln[0])] = (run[key], gap, gap == 0)
     assert got == want
+
+
+def test_rerun_differences_after_redelivery(spark):
+    import datetime as dt
+
+    f = Feeds()
+    hdr = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
+    f.deliver(1, "EAA", layout.REALIZED, "20240105", hdr, [("A01", "1", "0", "0"), ("A02", "2", "0", "0")], dt.datetime(2024, 1, 5, 20))
+    f.deliver(2, "EAA", layout.REALIZED, "20240105", hdr, [("A01", "3", "0", "0")], dt.datetime(2024, 1, 6, 20))
+    ff, rl, dl = f.frames(spark)
+    rr = runs(spark, [(1, "realized", "2024-01-08", ["EAA"], "core_pl", dt.datetime(2024, 1, 6, 8)),
+                      (2, "realized", "2024-01-08", ["EAA"], "core_pl", dt.datetime(2024, 1, 8, 8)),
+                      (3, "realized", "2024-01-08", ["EAA"], "core_pl", dt.datetime(2024, 1, 8, 9))])
+    book = runplans.RunBook(rr, ff, rl, dl, accounts(spark, LISTED))
+    got = sorted((r.earlier_run_id, r.later_run_id, r.account, r.measure, r.earlier_value, r.later_value, r.change)
+                 for r in runplans.rerun_differences(book).collect())
+    # run 2 saw the corrected file; run 3 saw the same data as run 2; the
+    # totals (3 before, 3 after) did not change
+    assert got == [
+        (1, 2, "A01", "TodayRealizedPL", D(1), D(3), "changed"),
+        (1, 2, "A02", "TodayCouponInterest", D(0), None, "removed"),
+        (1, 2, "A02", "TodayCouponPayment", D(0), None, "removed"),
+        (1, 2, "A02", "TodayRealizedPL", D(2), None, "removed"),
+    ]
