@@ -392,3 +392,9 @@ def mtd_rollforward_check(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     h = history.daily_mtd_history(t.feed_files, t.daily_rows, t.account_list)
     return history.mtd_rollforward_check(h.rows).orderBy("business_date", "AccountNumber")
+
+
+def delivery_lateness_by_entity(spark: SparkSession, source: str) -> DataFrame:
+    """Hours after the business day's close that feed files land, per entity
+    and feed."""
+    return quality.delivery_lateness_by_entity(Tables(spark, source).feed_files).orderBy("entity", "feed")

@@ -152,3 +152,34 @@ def resend_restatements(feed_files, realized_rows, daily_rows) -> DataFrame:
             )
         )
     return out[0].unionByName(out[1])
+
+
+def delivery_lateness_by_entity(feed_files: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long after the business day's close files land, per entity and feed.
+
+    A file's lateness is the hours from the end of its business date
+    (midnight UTC after it) to its first delivery.  Per entity and feed:
+    files, files delivered more than once, the median and 95th percentile of
+    lateness (``percentile_approx``: a bounded-memory sketch merged across
+    tasks, so an entity with most of the files never gathers its values in
+    one place) and the exact maximum, and the first and last business dates.
+    """
+    d = deliveries(feed_files).where(F.col("feed").isNotNull())
+    files = d.groupBy("path", "entity", "feed", "business_date").agg(
+        F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("n")
+    )
+    close = F.to_timestamp(F.date_add("business_date", 1))
+    hours = (F.col("first_received_at").cast("double") - close.cast("double")) / 3600.0
+    return (
+        files.withColumn("hours", hours)
+        .groupBy("entity", "feed")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count(F.when(F.col("n") > 1, 1)).alias("redelivered_files"),
+            F.percentile_approx("hours", 0.5, accuracy).alias("median_hours_late"),
+            F.percentile_approx("hours", 0.95, accuracy).alias("p95_hours_late"),
+            F.max("hours").alias("max_hours_late"),
+            F.min("business_date").alias("first_date"),
+            F.max("business_date").alias("last_date"),
+        )
+    )

@@ -81,3 +81,28 @@ def test_account_summary_total_equals_sum_of_accounts(spark):
     total = s.where("is_total").first().m
     assert accts == total
     assert s.where(F.col("k").isNull()).count() == 0
+
+
+def test_delivery_lateness_against_brute_force(spark):
+    import statistics
+
+    from builders import FEED_FILES
+    from ledgerline.plans.quality import delivery_lateness_by_entity
+
+    # made-up deliveries: EAA lands 2h, 6h and 30h after close (the last file
+    # twice), EBB once, 1h early
+    rows = [
+        (1, "inbound/EAA/2024/EAA_DailyPL_20240102.csv", dt.datetime(2024, 1, 3, 2), ["a"]),
+        (2, "inbound/EAA/2024/EAA_DailyPL_20240103.csv", dt.datetime(2024, 1, 4, 6), ["a"]),
+        (3, "inbound/EAA/2024/EAA_DailyPL_20240104.csv", dt.datetime(2024, 1, 6, 6), ["a"]),
+        (4, "inbound/EAA/2024/EAA_DailyPL_20240104.csv", dt.datetime(2024, 1, 7, 9), ["a"]),
+        (5, "inbound/EBB/2024/EBB_DailyPL_20240104.csv", dt.datetime(2024, 1, 4, 23), ["a"]),
+        (6, "elsewhere/readme.txt", dt.datetime(2024, 1, 4, 23), ["a"]),
+    ]
+    out = {(r.entity, r.feed): r for r in delivery_lateness_by_entity(spark.createDataFrame(rows, FEED_FILES)).collect()}
+    eaa = out[("EAA", "DailyPL")]
+    assert (eaa.files, eaa.redelivered_files, eaa.max_hours_late) == (3, 1, 30.0)
+    assert eaa.median_hours_late == statistics.median_low([2.0, 6.0, 30.0])
+    ebb = out[("EBB", "DailyPL")]
+    assert (ebb.files, ebb.redelivered_files, ebb.max_hours_late) == (1, 0, -1.0)
+    assert len(out) == 2
