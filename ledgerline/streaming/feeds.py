@@ -11,8 +11,10 @@ and, in ``foreachBatch``:
    deliveries, and of the deliveries of its lines that the staged catalog
    already knows (lines whose delivery is not known yet wait in staging and
    are picked up when it arrives);
-3. recomputes those dates from everything staged so far with the batch jobs
-   of the library and replaces just their partitions in the stored table.
+3. recomputes those dates with the batch jobs of the library from the
+   staged catalog and the staged lines of those dates' current deliveries
+   (lines are staged partitioned by delivery, so a batch reads only those),
+   and replaces just their partitions in the stored table.
 
 The stored table therefore always equals the batch job over the input seen
 so far, and the query's checkpoint makes a stop and restart resume without
@@ -40,15 +42,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Everything staged under ``path`` (all batches), or an empty frame."""
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return spark.createDataFrame([], schema)
+def _staged(spark: SparkSession, path: str, schema: T.StructType, ids: list | None = None) -> DataFrame:
+    """Everything staged under ``path`` (all batches), or an empty frame.
+    With ``ids``, only the lines of those deliveries: lines are staged
+    partitioned by ``delivery_id``, so the filter prunes whole folders and a
+    batch reads only the deliveries it recomputes."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    if ids is not None:
+        df = df.where(F.col("delivery_id").isin(ids))
+    return df.select(*schema.names)
 
 
-def _stage(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={epoch}")
+def _stage(df: DataFrame, path: str, epoch: int, by: str | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if by:
+        w = w.partitionBy(by)
+    w.parquet(f"{path}/batch={epoch}")
+
+
+def _current_ids(catalog_scope: DataFrame, feed: str) -> list:
+    """Current delivery ids of ``feed`` among the catalog rows in scope (the
+    files of the touched dates: a bounded list)."""
+    from ledgerline.sources.feeds import current_of_feed
+
+    return [r[0] for r in current_of_feed(catalog_scope, feed).select("delivery_id").collect()]
 
 
 def _replace_dates(out: DataFrame, table: str, dates: list) -> None:
@@ -121,14 +140,15 @@ def realized_feed_stream(
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         _stage(batch.where(F.col(KIND) == "delivery").select(*catalog_schema.names), cat_dir, epoch)
-        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*rows_schema.names), rows_dir, epoch)
+        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*rows_schema.names), rows_dir, epoch, "delivery_id")
         catalog_all = _staged(spark, cat_dir, catalog_schema)
         dates = _touched_dates(batch, catalog_all)
         batch.unpersist()
         if not dates:
             return
-        rows_all = _staged(spark, rows_dir, rows_schema)
-        out = typed.typed_feed(_by_dates(catalog_all, dates), rows_all, layout.REALIZED)
+        scope = _by_dates(catalog_all, dates)
+        rows = _staged(spark, rows_dir, rows_schema, _current_ids(scope, layout.REALIZED))
+        out = typed.typed_feed(scope, rows, layout.REALIZED)
         _replace_dates(out, table, dates)
 
     stream = _envelope(
@@ -162,17 +182,18 @@ def reconciliation_stream(
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         _stage(batch.where(F.col(KIND) == "delivery").select(*catalog_schema.names), cat_dir, epoch)
-        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*realized_schema.names), r_dir, epoch)
-        _stage(batch.where(F.col(KIND) == layout.DAILY).select(*daily_schema.names), d_dir, epoch)
+        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*realized_schema.names), r_dir, epoch, "delivery_id")
+        _stage(batch.where(F.col(KIND) == layout.DAILY).select(*daily_schema.names), d_dir, epoch, "delivery_id")
         catalog_all = _staged(spark, cat_dir, catalog_schema)
         dates = _touched_dates(batch, catalog_all)
         batch.unpersist()
         if not dates:
             return
+        scope = _by_dates(catalog_all, dates)
         s = history.reconciliation_history(
-            _by_dates(catalog_all, dates),
-            _staged(spark, r_dir, realized_schema),
-            _staged(spark, d_dir, daily_schema),
+            scope,
+            _staged(spark, r_dir, realized_schema, _current_ids(scope, layout.REALIZED)),
+            _staged(spark, d_dir, daily_schema, _current_ids(scope, layout.DAILY)),
             account_list,
         )
         _replace_dates(s.rows, table, dates)
