@@ -168,8 +168,10 @@ def delivery_lateness_by_entity(feed_files: DataFrame, accuracy: int = 10000) ->
     files = d.groupBy("path", "entity", "feed", "business_date").agg(
         F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("n")
     )
-    close = F.to_timestamp(F.date_add("business_date", 1))
-    hours = (F.col("first_received_at").cast("double") - close.cast("double")) / 3600.0
+    # midnight UTC after the business date, in epoch seconds (independent of
+    # the session time zone)
+    close = F.unix_date(F.date_add("business_date", 1)).cast("double") * 86400.0
+    hours = (F.col("first_received_at").cast("double") - close) / 3600.0
     return (
         files.withColumn("hours", hours)
         .groupBy("entity", "feed")
