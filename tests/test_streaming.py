@@ -17,6 +17,7 @@ DHDR = ["AccountNumber", "TodayRealizedPL", "TodayCouponInterest", "TodayTotalPL
 
 
 def feeds():
+    # made-up deliveries: a redelivery of one path, a repeated line, both feeds
     f = Feeds()
     f.deliver(1, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "1", "1", "0"), ("A02", "2", "0", "0")], dt.datetime(2024, 1, 4, 20))
     f.deliver(2, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "5", "1", "0")], dt.datetime(2024, 1, 5, 9))
