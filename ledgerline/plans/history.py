@@ -96,6 +96,7 @@ def feed_summary(
     list_name: str = DEFAULT_LIST,
     by: Sequence[str] = ("business_date",),
     measures_for_check: Sequence[str] | None = None,
+    catalog: DataFrame | None = None,
 ) -> Summary:
     """Per-date summary of the listed accounts of one feed.
 
@@ -103,15 +104,16 @@ def feed_summary(
     such as ``entity``.  A date is left out (for every ``by`` group of that
     date) when one of ``measures_for_check`` (default: ``measures``) is in
     none of the date's file headers, or a kept line holds malformed text in
-    one.
+    one.  ``catalog`` is an already materialized ``current_deliveries``
+    frame to reuse (both feeds of a reconciliation share one).
     """
     key = layout.FEED_KEY[feed]
     check = list(measures_for_check or measures)
     # the catalog of current deliveries (one row per file) is computed once
     # and reused by every branch below
-    current = materialize(
-        current_of_feed(feed_files, feed).select("delivery_id", "business_date", "entity", "header"), "catalog"
-    )
+    if catalog is None:
+        catalog = materialize(current_catalog(feed_files), "catalog")
+    current = catalog.where(F.col("feed") == feed).select("delivery_id", "business_date", "entity", "header")
     needed = list(dict.fromkeys([*measures, *check]))
     acc = checked_broadcast(listed_accounts(account_list, list_name).withColumnRenamed("account", "__acc"))
     tag = checked_broadcast(current.select("delivery_id", *by))
@@ -154,18 +156,28 @@ def feed_summary(
     return Summary(out, left_out)
 
 
-def realized_pl_history(feed_files, realized_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",)) -> Summary:
+def current_catalog(feed_files: DataFrame) -> DataFrame:
+    """Current deliveries of both feeds with a valid business date: feed,
+    delivery_id, business_date, entity, header."""
+    from ledgerline.sources.feeds import current_deliveries
+
+    return current_deliveries(feed_files).where(
+        F.col("feed").isin(*layout.FEEDS) & F.col("business_date").isNotNull()
+    ).select("feed", "delivery_id", "business_date", "entity", "header")
+
+
+def realized_pl_history(feed_files, realized_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None) -> Summary:
     """Realized P&L (3 measures) per listed account and business date, with
     a total per date."""
     return feed_summary(feed_files, realized_rows, account_list, layout.REALIZED,
-                        layout.REALIZED_MEASURES, list_name, by)
+                        layout.REALIZED_MEASURES, list_name, by, catalog=catalog)
 
 
-def daily_pl_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",)) -> Summary:
+def daily_pl_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None) -> Summary:
     """Daily P&L (realized, coupon interest, total) per listed account and
     business date, with a total per date."""
     return feed_summary(feed_files, daily_rows, account_list, layout.DAILY,
-                        layout.DAILY_MEASURES, list_name, by)
+                        layout.DAILY_MEASURES, list_name, by, catalog=catalog)
 
 
 def daily_mtd_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",)) -> Summary:
@@ -185,10 +197,11 @@ def reconciliation_history(
     well; a date and entity with files in one feed only keeps that side.
     """
     by = list(by)
-    realized = realized_pl_history(feed_files, realized_rows, account_list, list_name, by)
-    daily = daily_pl_history(feed_files, daily_rows, account_list, list_name, by)
-    r_dates = current_of_feed(feed_files, layout.REALIZED).select("business_date").distinct()
-    d_dates = current_of_feed(feed_files, layout.DAILY).select("business_date").distinct()
+    catalog = materialize(current_catalog(feed_files), "catalog")
+    realized = realized_pl_history(feed_files, realized_rows, account_list, list_name, by, catalog)
+    daily = daily_pl_history(feed_files, daily_rows, account_list, list_name, by, catalog)
+    r_dates = catalog.where(F.col("feed") == layout.REALIZED).select("business_date").distinct()
+    d_dates = catalog.where(F.col("feed") == layout.DAILY).select("business_date").distinct()
     left_out = realized.left_out.withColumn("feed", F.lit(layout.REALIZED)).unionByName(
         daily.left_out.withColumn("feed", F.lit(layout.DAILY))
     )
