@@ -1,4 +1,5 @@
--- Header of each current feed delivery against the feed's known columns.
+-- Header of each current feed delivery (file name of the feed form) against
+-- the feed's known columns.
 WITH cur AS (
   SELECT delivery_id, path, header,
          regexp_extract(path, '^inbound/[^/]+/[^/]+/([A-Z]{3})_(RealizedPL|DailyPL)_([0-9]{8})\.csv$', 2) AS feed,
@@ -23,7 +24,7 @@ k AS (
     CASE WHEN feed = 'RealizedPL' THEN ['TodayRealizedPL', 'TodayCouponInterest', 'TodayCouponPayment']
     ELSE ['TodayUnrealizedPL', 'TodayRealizedPL', 'TodayCouponInterest', 'TodayTotalPL',
           'MTDUnrealizedPL', 'MTDRealizedPL', 'MTDCouponInterest', 'MTDTotalPL'] END AS summed
-  FROM cur WHERE d IS NOT NULL AND feed IN ('RealizedPL', 'DailyPL')
+  FROM cur WHERE feed IN ('RealizedPL', 'DailyPL')
 )
 SELECT delivery_id, path, feed,
        list_sort(list_filter(known, lambda c: NOT list_contains(header, c))) AS missing_columns,

@@ -106,3 +106,24 @@ def test_delivery_lateness_against_brute_force(spark):
     ebb = out[("EBB", "DailyPL")]
     assert (ebb.files, ebb.redelivered_files, ebb.max_hours_late) == (1, 0, -1.0)
     assert len(out) == 2
+
+
+def test_table_reports_reject_malformed_listed_amounts(spark):
+    from pyspark.errors import PySparkException
+
+    from ledgerline.plans.reports import position_report, realized_report
+
+    # made-up lines: one listed account carries text that is not an amount
+    lines = spark.createDataFrame(
+        [("A01", "1,234.50", "1", "1"), ("X99", "(2.00)", "1", "1")],
+        "Account string, TodayRealizedPL string, TodayCouponInterest string, TodayCouponPayment string",
+    )
+    assert realized_report(lines, ["X00"]).first().is_total  # unlisted bad text is never read
+    with pytest.raises(PySparkException):
+        realized_report(lines, ["A01"]).collect()
+    rows = spark.createDataFrame(
+        [("A01", "1", "#N/A", None, "2", "0", "1"), ("#REF!", "9", "9", "9", "9", "9", "9"), ("A01", "2", "1", "1", "N/A", "0", "1")],
+        "Account string, PnL string, BondInterest string, PrinciplePayDown string, Premium string, BondCoupon string, UnRealizedPnL string",
+    )
+    got = [tuple(r) for r in position_report(rows).collect()]
+    assert got == [("A01", False, D(3), D(1), D(1), D(2), D(0), D(2)), ("Total", True, D(3), D(1), D(1), D(2), D(0), D(2))]

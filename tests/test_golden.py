@@ -294,3 +294,20 @@ def test_rerun_differences_after_redelivery(spark):
         (1, 2, "A02", "TodayCouponPayment", D(0), None, "removed"),
         (1, 2, "A02", "TodayRealizedPL", D(2), None, "removed"),
     ]
+
+
+def test_feed_layout_check(spark):
+    import datetime as dt
+
+    from builders import FEED_FILES
+    from ledgerline.plans.typed import feed_layout_check
+
+    rows = [
+        (1, "inbound/EAA/2024/EAA_RealizedPL_20240105.csv", dt.datetime(2024, 1, 6), ["Account", "TodayRealizedPL", "TodayCouponInterest", "Extra", "Extra"]),
+        (2, "inbound/EAA/2024/EAA_DailyPL_20240230.csv", dt.datetime(2024, 1, 6), list(layout.DAILY_COLUMNS)),
+        (3, "inbound/EAA/2024/notes.txt", dt.datetime(2024, 1, 6), ["x"]),
+    ]
+    got = {r.delivery_id: (r.feed, list(r.missing_columns), list(r.extra_columns), r.missing_summed)
+           for r in feed_layout_check(spark.createDataFrame(rows, FEED_FILES)).collect()}
+    missing = sorted(c for c in layout.REALIZED_COLUMNS if c not in ("Account", "TodayRealizedPL", "TodayCouponInterest"))
+    assert got == {1: ("RealizedPL", missing, ["Extra"], True), 2: ("DailyPL", [], [], False)}
