@@ -349,7 +349,7 @@ def reconciliation_export(spark: SparkSession, source: str) -> DataFrame:
     shown = df.select("run_id", "Account", "is_total", *[format_accounting(c).alias(c) for c in amounts])
     cols = ["run_id", "Account", "is_total", *amounts[:3], "spacer", *amounts[3:]]
     shown = shown.withColumn("spacer", F.lit("")).select(*cols)
-    write_csv_per_group(shown.orderBy("run_id", "is_total", "Account"), table_location(spark, source, "reconciliation_export"), "run_id")
+    write_csv_per_group(shown, table_location(spark, source, "reconciliation_export"), "run_id", order=("is_total", "Account"))
     return shown.orderBy("run_id", "is_total", "Account")
 
 

@@ -311,3 +311,32 @@ def test_feed_layout_check(spark):
            for r in feed_layout_check(spark.createDataFrame(rows, FEED_FILES)).collect()}
     missing = sorted(c for c in layout.REALIZED_COLUMNS if c not in ("Account", "TodayRealizedPL", "TodayCouponInterest"))
     assert got == {1: ("RealizedPL", missing, ["Extra"], True), 2: ("DailyPL", [], [], False)}
+
+
+def test_reconciliation_export_writes_one_csv_per_request(spark, tmp_path):
+    import csv
+    import glob
+
+    from builders import accounts as acc_frame
+    from ledgerline.plans import jobs
+    from ledgerline.storage import table_location
+
+    feed_files, realized, daily = golden_feeds().frames(spark)
+    folder = str(tmp_path / "tables")
+    feed_files.write.parquet(f"{folder}/feed_files.parquet")
+    realized.write.parquet(f"{folder}/realized_rows.parquet")
+    daily.write.parquet(f"{folder}/daily_rows.parquet")
+    acc_frame(spark, LISTED).write.parquet(f"{folder}/account_list.parquet")
+    runs(spark, [(3, "reconcile", "2024-01-08", ["EAA", "EBB"], "core_pl"),
+                 (4, "reconcile", "2024-01-09", ["EAA"], "core_pl")]).write.parquet(f"{folder}/report_runs.parquet")
+    shown = jobs.reconciliation_export(spark, folder)
+    assert shown.where("run_id = 3 AND is_total").first().Difference_TodayRealizedPL == "(54.50)"
+    files = glob.glob(table_location(spark, folder, "reconciliation_export") + "/*/*.csv")
+    assert len(files) == 1  # run 4 fails (its file is missing) and exports nothing
+    with open(files[0], newline="", encoding="utf-8") as f:
+        lines = list(csv.reader(f))
+    assert lines[0] == ["run_id", "Account", "is_total", "RealizedPL_TodayRealizedPL", "DailyPL_TodayRealizedPL",
+                        "Difference_TodayRealizedPL", "spacer", "RealizedPL_TodayCouponInterest",
+                        "DailyPL_TodayCouponInterest", "Difference_TodayCouponInterest"]
+    assert [ln[1] for ln in lines[1:]] == ["A01", "A02", "A03", "A04", "Zeta", "Total"]
+    assert lines[2][3:] == ["(1,234.50)", "(1,200.00)", "(34.50)", "", "0.00", "1.25", "(1.25)"]
