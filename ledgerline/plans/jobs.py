@@ -398,3 +398,10 @@ def delivery_lateness_by_entity(spark: SparkSession, source: str) -> DataFrame:
     """Hours after the business day's close that feed files land, per entity
     and feed."""
     return quality.delivery_lateness_by_entity(Tables(spark, source).feed_files).orderBy("entity", "feed")
+
+
+def account_coverage_by_desk(spark: SparkSession, source: str) -> DataFrame:
+    """Listed accounts that trade, and lines, per list and desk."""
+    t = Tables(spark, source)
+    return quality.account_coverage_by_desk(t.feed_files, t.realized_rows, t.daily_rows, t.account_list).orderBy(
+        "list_name", "desk")

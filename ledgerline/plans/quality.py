@@ -185,3 +185,26 @@ def delivery_lateness_by_entity(feed_files: DataFrame, accuracy: int = 10000) ->
             F.max("business_date").alias("last_date"),
         )
     )
+
+
+def account_coverage_by_desk(feed_files, realized_rows, daily_rows, account_list) -> DataFrame:
+    """Per list and desk of the account list: distinct listed accounts, how
+    many have lines in the realized feed, in the daily feed, in neither, and
+    the lines of each feed (current deliveries, exact key match).  An account
+    listed under two desks counts under each; a NULL desk is its own group."""
+    entries = account_list.select("list_name", "desk", "account").distinct()
+    activity = listed_account_activity(feed_files, realized_rows, daily_rows, account_list).select(
+        "account", "realized_lines", "daily_lines"
+    ).dropDuplicates(["account"])
+    j = entries.join(activity, "account", "left")
+    z = F.lit(0).cast("bigint")
+    r = F.coalesce("realized_lines", z)
+    d = F.coalesce("daily_lines", z)
+    return j.groupBy("list_name", "desk").agg(
+        F.countDistinct("account").alias("accounts"),
+        F.countDistinct(F.when(r > 0, F.col("account"))).alias("in_realized"),
+        F.countDistinct(F.when(d > 0, F.col("account"))).alias("in_daily"),
+        F.countDistinct(F.when((r == 0) & (d == 0), F.col("account"))).alias("in_neither"),
+        F.sum(r).alias("realized_lines"),
+        F.sum(d).alias("daily_lines"),
+    )

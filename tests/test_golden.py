@@ -340,3 +340,25 @@ def test_reconciliation_export_writes_one_csv_per_request(spark, tmp_path):
                         "DailyPL_TodayCouponInterest", "Difference_TodayCouponInterest"]
     assert [ln[1] for ln in lines[1:]] == ["A01", "A02", "A03", "A04", "Zeta", "Total"]
     assert lines[2][3:] == ["(1,234.50)", "(1,200.00)", "(34.50)", "", "0.00", "1.25", "(1.25)"]
+
+
+def test_account_coverage_by_desk_against_brute_force(spark):
+    from builders import ACCOUNTS
+    from ledgerline.plans.quality import account_coverage_by_desk
+
+    feed_files, realized, daily = golden_feeds().frames(spark)
+    # made-up list: A01 under two desks, a repeated entry, a NULL desk, an idle account
+    entries = [("core_pl", "A01", "rates"), ("core_pl", "A01", "credit"), ("core_pl", "A02", "rates"),
+               ("core_pl", "A02", "rates"), ("core_pl", "A09", None), ("watch", "Zeta", "munis")]
+    acc = spark.createDataFrame(entries, ACCOUNTS)
+    got = {(r.list_name, r.desk): tuple(r)[2:] for r in account_coverage_by_desk(feed_files, realized, daily, acc).collect()}
+    realized_lines = {"A01": 3, "A02": 1, "Zeta": 1}  # A01: two EAA copies + one EBB line
+    daily_lines = {"A01": 2, "A02": 1, "Zeta": 1}
+    want = {}
+    for (lst, desk) in {(e[0], e[2]) for e in entries}:
+        accts = sorted({e[1] for e in entries if (e[0], e[2]) == (lst, desk)})
+        rl = [realized_lines.get(a, 0) for a in accts]
+        dl = [daily_lines.get(a, 0) for a in accts]
+        want[(lst, desk)] = (len(accts), sum(x > 0 for x in rl), sum(x > 0 for x in dl),
+                             sum(x == 0 and y == 0 for x, y in zip(rl, dl)), sum(rl), sum(dl))
+    assert got == want
