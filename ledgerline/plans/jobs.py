@@ -405,3 +405,10 @@ def account_coverage_by_desk(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return quality.account_coverage_by_desk(t.feed_files, t.realized_rows, t.daily_rows, t.account_list).orderBy(
         "list_name", "desk")
+
+
+def position_vs_feed_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly position statements against the realized feed of their week."""
+    t = Tables(spark, source)
+    realized = typed.typed_feed(t.feed_files, t.realized_rows, layout.REALIZED)
+    return statements.position_vs_feed(t.statement_cells, realized).orderBy("entity", "statement_date", "Account")

@@ -362,3 +362,29 @@ def test_account_coverage_by_desk_against_brute_force(spark):
         want[(lst, desk)] = (len(accts), sum(x > 0 for x in rl), sum(x > 0 for x in dl),
                              sum(x == 0 and y == 0 for x, y in zip(rl, dl)), sum(rl), sum(dl))
     assert got == want
+
+
+def test_position_vs_feed_week_mapping(spark):
+    from builders import CELLS
+    from ledgerline.plans.statements import position_vs_feed
+    from ledgerline.plans.typed import typed_feed
+
+    other = [c for c in layout.STATEMENT_COLUMNS if c not in ("Account", *layout.STATEMENT_MEASURES)]
+    header = ["Account", *layout.STATEMENT_MEASURES, *other]
+    pad = ["x"] * len(other)
+    book = "statements/EAA/position_summary_eaa_20240105.xlsx"  # a Friday
+    cells = spark.createDataFrame([
+        (book, 1, "Positions", 4, header),
+        (book, 1, "Positions", 5, ["A01", "10", "1", "0", "0", "0", "0", *pad]),
+        (book, 1, "Positions", 6, ["S99", "5", "0", "0", "0", "0", "0", *pad]),
+    ], CELLS)
+    f = Feeds()
+    hdr = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
+    # made-up lines: the Friday before and the Saturday after fall in other weeks
+    for i, (day, amt) in enumerate([("20231229", "100"), ("20231230", "4"), ("20240102", "3"), ("20240105", "2"), ("20240106", "50")]):
+        f.deliver(i + 1, "EAA", layout.REALIZED, day, hdr, [("A01", amt, "1", "0"), ("F77", "7", "0", "0")])
+    ff, rl, _ = f.frames(spark)
+    got = {r.Account: (r.statement_pnl, r.feed_realized_pl, r.pnl_difference, r.feed_coupon_interest)
+           for r in position_vs_feed(cells, typed_feed(ff, rl, layout.REALIZED)).collect()}
+    # week of Friday 2024-01-05: Saturday 2023-12-30 through Friday 2024-01-05
+    assert got == {"A01": (D(10), D(9), D(1), D(3)), "S99": (D(5), None, None, None), "F77": (None, D(21), None, D(0))}
