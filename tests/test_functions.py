@@ -109,8 +109,6 @@ def test_delivery_lateness_against_brute_force(spark):
 
 
 def test_table_reports_reject_malformed_listed_amounts(spark):
-    from pyspark.errors import PySparkException
-
     from ledgerline.plans.reports import position_report, realized_report
 
     # made-up lines: one listed account carries text that is not an amount
@@ -119,7 +117,8 @@ def test_table_reports_reject_malformed_listed_amounts(spark):
         "Account string, TodayRealizedPL string, TodayCouponInterest string, TodayCouponPayment string",
     )
     assert realized_report(lines, ["X00"]).first().is_total  # unlisted bad text is never read
-    with pytest.raises(PySparkException):
+    # the error may reach Python converted or as the underlying Java error
+    with pytest.raises(Exception, match="malformed amount in TodayRealizedPL"):
         realized_report(lines, ["A01"]).collect()
     rows = spark.createDataFrame(
         [("A01", "1", "#N/A", None, "2", "0", "1"), ("#REF!", "9", "9", "9", "9", "9", "9"), ("A01", "2", "1", "1", "N/A", "0", "1")],
