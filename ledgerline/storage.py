@@ -22,9 +22,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -43,15 +42,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions that ``df`` holds (dynamic partition overwrite); other
     partitions of an earlier write stay."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # rebalance: one writer per partition value, and adaptive execution
-        # splits a partition value that holds too many rows
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # rebalance: one writer per partition value, and adaptive execution
+    # splits a partition value that holds too many rows
+    (
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .format(fmt)
+        .save(path)
+    )
 
 
 def materialize(df: DataFrame, name: str = "part") -> DataFrame:
