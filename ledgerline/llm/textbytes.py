@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
@@ -42,13 +43,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = to
 
 
-def map_batches(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """``rows.mapInArrow`` with this package at hand on the executors."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def map_slices(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """Apply ``make`` to slices of the rows with a bounded size of text."""
 
     def run(batches):
