@@ -1,30 +1,51 @@
 """Where jobs keep the tables they write.
 
-Stored tables live under the folder the session names in
-``spark.checkpoint.dir`` (a shared folder on a cluster).  A job's table is
-kept under a sub-folder per input folder, so runs over different inputs never
-mix their partitions.
+Stored tables outlive the session: they lie in the folder that the setting
+``spark.ledgerline.tables`` names, else in the warehouse folder, with a
+sub-folder per input folder.  Work files that one run reads again lie in the
+folder that ``spark.checkpoint.dir`` names, else beside the stored tables, and
+go when the application ends.  Both must be folders that all executors share.
 """
 
 from __future__ import annotations
 
+import atexit
 import hashlib
-import os
-import tempfile
+import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_work_folders: list[str] = []
 
-def storage_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when the session names none (a local
-    run), a new temporary folder is made and set as the checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+
+def tables_root(spark: SparkSession) -> str:
+    """The folder of stored tables."""
+    return (spark.conf.get("spark.ledgerline.tables", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new path for files that only this run reads; what is there is removed when the application ends."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or tables_root(spark)
+    path = f"{root.rstrip('/')}/ledgerline-work/{name}-{uuid.uuid4().hex[:12]}"
+    if not _work_folders:
+        atexit.register(_remove_work_folders)
+    _work_folders.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, in whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _remove_work_folders() -> None:
+    context = SparkContext._active_spark_context
+    if context is not None and context._jsc is not None:
+        spark = SparkSession(context)
+        while _work_folders:
+            remove_folder(spark, _work_folders.pop())
 
 
 # Layout version of the stored tables; a change of a stored table's layout
@@ -34,8 +55,8 @@ STORE_VERSION = "v3"
 
 def table_location(spark: SparkSession, source: str, name: str) -> str:
     """Folder of the stored table ``name`` derived from input folder ``source``."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/ledgerline/{STORE_VERSION}/{tag}/{name}"
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{tables_root(spark)}/ledgerline/{STORE_VERSION}/{tag}/{name}"
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -55,21 +76,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 
 
 def materialize(df: DataFrame, name: str = "part") -> DataFrame:
-    """Compute ``df`` once into Parquet under the session's checkpoint folder
-    and return a frame reading it back.
-
-    Used for small intermediate results (per-account sums, run resolutions)
-    that several outputs of one job reuse: the row tables are scanned once,
-    the lineage is cut, and a lost executor costs a re-read of the stored
-    files rather than a recomputation.  Unlike ``DataFrame.checkpoint``,
-    the input is computed a single time.
-    """
-    import uuid
+    """Compute ``df`` once into Parquet work files and return a frame that reads them.
 
+    Used for intermediate results that several outputs of one job reuse.  The
+    lineage is cut: a lost executor costs a re-read of the files rather than a
+    recomputation.  Unlike ``DataFrame.checkpoint``, the input is computed a
+    single time.
+    """
     spark = df.sparkSession
-    path = f"{storage_root(spark)}/ledgerline-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = work_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
