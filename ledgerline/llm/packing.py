@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ..storage import materialize
 from .cutting import cutting_patterns
@@ -129,7 +130,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
     pieces = materialize(pieces, "strung")
     cut = materialize(pieces.filter("parts > 1").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length", "doc_tokens", "sequence_id", "offset")).alias("pieces")), "cut")
     texts = source.join(cut.withColumnsRenamed({"doc_id": "id", "text_key": "key"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).dropDuplicates(["doc_id", "text_key"])
-    schema = texts.select("doc_id", "pieces").schema.add("sums", "array<bigint>")
+    schema = texts.select("doc_id", "pieces").schema.add("sums", ArrayType(LongType()))
     again = map_slices(texts.select("doc_id", "text", "pieces"), lambda b: _cut_checksums(tokenizer, b), schema)
     again = again.select("doc_id", F.explode(F.arrays_zip("pieces", "sums")).alias("p")).select("doc_id", "p.pieces.*", F.col("p.sums").alias("ids_crc32"))
     parts = [x.select(*shape) for x in (in_patterns, filled, pieces.filter("parts = 1"), again)]

@@ -54,11 +54,13 @@ def test_every_id_lies_in_one_place(docs, odd, plain, n):
     assert padding <= 0.01 * sum(len(ids[i]) for i, _ in rows)
 
 
-def test_patterns_fit_and_leave_little():
-    rng = np.random.default_rng(1)
-    sizes, demand = np.unique(rng.choice([100, 300, 450, 700, 701, 1100, 1500], 5000), return_counts=True)
+def test_patterns_reach_a_known_optimum():
+    """The demand is made of sequences without a gap, so it needs no more sequences than its sum fills."""
+    whole = [(300, 700, 1048), (100, 450, 1498), (648, 700, 700), (1024, 1024), (100, 900, 1048)]
+    pieces = [x for k, p in enumerate(whole) for x in p * (200 + 37 * k)]
+    sizes, demand = np.unique(pieces, return_counts=True)
     used = cutting_patterns(sizes, demand.astype(float), 2048)
     placed = sum(c * n for c, n in used)
     assert all(c @ sizes <= 2048 for c, _ in used) and (placed <= demand).all()
     assert (demand - placed).sum() <= 21 * len(sizes)
-    assert sum(n for _, n in used) <= 1.02 * max(demand @ sizes / 2048, demand[sizes > 1024].sum())
+    assert sum(n for _, n in used) <= 1.01 * sum(pieces) / 2048
