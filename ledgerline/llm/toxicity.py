@@ -21,7 +21,7 @@ from .textbytes import map_slices, mix, words
 SIZES = (3, 4, 5, 6)
 DIMENSIONS = 8
 #: Toxic documents that the model learns from, at most; of the others, twice as many.
-TRAINING_DOCUMENTS = 3_000
+TRAINING_DOCUMENTS = 2_000
 EPOCHS = 20
 _LETTERS = np.arange(256) != 0x20
 
@@ -54,7 +54,7 @@ def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
     found = [np.searchsorted(offsets, at, "right").astype(np.int64) - 1 << 16 | bucket for at, bucket in grams(data, SIZES)]
     key, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
     bounds = np.searchsorted(key, np.arange(batch.num_rows + 1) << 16)
-    rows = [(key[a:b].astype(np.uint16).tobytes(), (n[a:b] / max(n[a:b].sum(), 1)).astype(np.float32).tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+    rows = [(key[a:b].astype(np.uint16).tobytes(), (n[a:b] / max(n[a:b].sum(), 1)).astype(np.float16).tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
     return pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], ["toxic", "buckets", "shares"])
 
 
@@ -68,7 +68,7 @@ def fit(features: list[tuple[int, bytes, bytes]], epochs: int = EPOCHS, rate: fl
     if len(set(label)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 20.0 if len(label) and label[0] else -20.0)
     buckets = [np.frombuffer(x[1], np.uint16) for x in features]
-    shares = [np.frombuffer(x[2], np.float32) for x in features]
+    shares = [np.frombuffer(x[2], np.float16) for x in features]
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = rng.normal(0, 1, (2, DIMENSIONS))
     bias = np.zeros(2)
@@ -80,7 +80,7 @@ def fit(features: list[tuple[int, bytes, bytes]], epochs: int = EPOCHS, rate: fl
             step += 1
             size = np.array([len(buckets[i]) for i in some])
             bucket = np.concatenate([buckets[i] for i in some]).astype(np.int64)
-            share = np.concatenate([shares[i] for i in some]) * scale
+            share = np.concatenate([shares[i] for i in some]).astype(np.float64) * scale
             text = np.repeat(np.arange(len(some)), size)
             logit = np.stack([np.bincount(text, share * (embedding @ softmax[c])[bucket], len(some)) for c in (0, 1)], 1) + bias
             chance = 1 / (1 + np.exp(np.clip(logit[:, :1] - logit[:, 1:], -50, 50)))[:, 0]
