@@ -153,7 +153,7 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, distance: int = D
     Null, empty and blank texts have fingerprint zero and are linked like any other.  Rows with equal ids are kept apart only by their fingerprints; an empty table gives an empty result."""
     prints = materialize(simhash(documents, size), "simhash")
     least = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(near_links(prints, distance))
+    roots = connected_components(materialize(near_links(prints, distance), "links"))
     least = least.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
     least = least.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("bits", "component_id")
     return prints.join(least, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
