@@ -38,7 +38,7 @@ MISSING_TOKENS = (
 )
 
 # Plain amount text: optional sign, digits, optional point and digits.
-PLAIN_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Amount type of a typed feed cell and of a summed measure.
 AMOUNT_TYPE = "decimal(24,6)"

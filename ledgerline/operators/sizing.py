@@ -1,8 +1,9 @@
 """Size-checked broadcast.
 
-A side is broadcast only after counting it against a row bound; above the
-bound the plain DataFrame is returned and Spark plans a shuffle join (with
-adaptive execution free to re-plan it once real sizes are known).
+A side is broadcast only while Spark's own estimate of its bytes, taken from
+the files it reads now, is below a bound; above it the plain DataFrame is
+returned and Spark plans a shuffle join (with adaptive execution free to
+re-plan it once real sizes are known).
 """
 
 from __future__ import annotations
@@ -10,27 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for dimension-like sides (deliveries, account lists, runs).
-# A few million narrow rows stay well below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Estimated bytes of a side that is broadcast, at most.
+BROADCAST_BYTES = 32 << 20
 
 
-_checked: dict = {}
+def estimated_bytes(df: DataFrame) -> int:
+    """Upper estimate of the size of ``df`` by Spark's optimizer; runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts no further).
-
-    The answer is remembered per query plan (semantic hash) and bound, so a
-    side that several joins of one job share is counted once."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it is estimated at ``max_bytes`` or less, else ``df``."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

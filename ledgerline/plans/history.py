@@ -135,7 +135,7 @@ def feed_summary(
     per_acct = materialize(per_acct, "account-sums")
     # date checks: header coverage over the date's files, malformed kept lines
     header_ok = current.groupBy("business_date").agg(
-        *[F.max(F.array_contains("header", m)).alias(f"has_{i}") for i, m in enumerate(check)]
+        *[F.max(F.coalesce(F.array_contains("header", m), F.lit(False))).alias(f"has_{i}") for i, m in enumerate(check)]
     )
     no_measure = header_ok.where(
         reduce(lambda a, b: a | b, [~F.col(f"has_{i}") for i in range(len(check))])
@@ -358,7 +358,7 @@ def account_day_sums(typed_realized: DataFrame) -> DataFrame:
 ROLLED = (("TodayRealizedPL", "MTDRealizedPL"), ("TodayCouponInterest", "MTDCouponInterest"))
 
 
-def mtd_rollforward_check(mtd_history_rows: DataFrame) -> DataFrame:
+def mtd_rollforward_check(mtd_history_rows: DataFrame, left_out: DataFrame) -> DataFrame:
     """Does each listed account's reported month-to-date P&L roll forward?
 
     Input: the account rows of ``daily_mtd_history``.  Per account and
@@ -372,7 +372,8 @@ def mtd_rollforward_check(mtd_history_rows: DataFrame) -> DataFrame:
 
     Columns: business_date, AccountNumber, then per pair (today, MTD):
     the reported MTD, ``expected_<MTD>`` and ``<MTD>_gap`` (reported minus
-    expected), and ``rolls_forward`` (all gaps zero).
+    expected), and ``rolls_forward`` (all gaps zero; NULL after a date of the
+    month that is ``left_out`` of the history, as its figures are unknown).
     """
     from pyspark.sql import Window as W
 
@@ -388,8 +389,10 @@ def mtd_rollforward_check(mtd_history_rows: DataFrame) -> DataFrame:
         gaps.append(F.col(f"{mtd}_gap") == 0)
     a = a.withColumn("account_first", F.min("business_date").over(W.partitionBy(layout.DAILY_KEY, "month")))
     a = a.join(firsts, "month")
+    gap = left_out.groupBy(F.trunc("business_date", "month").alias("month")).agg(F.min("business_date").alias("first_gap"))
+    a = a.join(gap, "month", "left")
     return a.select(
         *cols,
-        reduce(lambda x, y: x & y, gaps).alias("rolls_forward"),
+        F.when(F.col("first_gap").isNull() | (F.col("business_date") < F.col("first_gap")), reduce(lambda x, y: x & y, gaps)).alias("rolls_forward"),
         (F.col("account_first") == F.col("month_first")).alias("month_started"),
     )

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerline import layout
 from ledgerline.functions.columns import format_accounting
+from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans import history, quality, runs, statements, typed
 from ledgerline.sources.feeds import current_deliveries as _current_deliveries
 from ledgerline.sources.tables import Tables
-from ledgerline.storage import replace_partitions, table_location
+from ledgerline.sources.workbooks import scan_workbooks
+from ledgerline.storage import replace_partitions, store_table, table_location
 
 SUMMARY_COLUMNS = {
     "realized": ["Account", "is_total", *layout.REALIZED_MEASURES],
@@ -29,13 +31,13 @@ RECON_COLUMNS = ["Account", "is_total"] + [
 
 
 def _store(df: DataFrame, spark: SparkSession, source: str, name: str, partition_by: list[str], columns: list[str]) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_by`` (replacing only the
-    partitions it holds) and return the stored table in ``columns`` order."""
-    path = table_location(spark, source, name)
-    replace_partitions(df, path, partition_by)
-    stored = spark.read.parquet(path)
-    types = dict(df.dtypes)
-    return stored.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    """Store the job's result in place of its earlier one and return it."""
+    return store_table(df.select(*columns), table_location(spark, source, name), partition_by)
+
+
+def _list_problems(problems: DataFrame, spark: SparkSession, source: str, name: str) -> None:
+    """Store what a job left out, with the reason, beside the job's table."""
+    problems.write.mode("overwrite").parquet(table_location(spark, source, name))
 
 
 # ---------------------------------------------------------------- deliveries
@@ -83,18 +85,19 @@ def _typed(spark, source, feed):
     rows = t.realized_rows if feed == layout.REALIZED else t.daily_rows
     df = typed.typed_feed(t.feed_files, rows, feed)
     name = "realized_feed_typed" if feed == layout.REALIZED else "daily_feed_typed"
+    _list_problems(typed.quarantined_rows(t.feed_files, rows, feed), spark, source, name + "_quarantine")
     return _store(df, spark, source, name, ["business_date"], typed.typed_columns(feed))
 
 
 def realized_feed_typed(spark: SparkSession, source: str) -> DataFrame:
     """Typed rows of the current RealizedPL deliveries, stored partitioned by
-    business date; malformed rows are left to ``feed_quarantine``."""
+    business date; rows with malformed amounts go to a quarantine table as they are."""
     return _typed(spark, source, layout.REALIZED)
 
 
 def daily_feed_typed(spark: SparkSession, source: str) -> DataFrame:
     """Typed rows of the current DailyPL deliveries, stored partitioned by
-    business date; malformed rows are left to ``feed_quarantine``."""
+    business date; rows with malformed amounts go to a quarantine table as they are."""
     return _typed(spark, source, layout.DAILY)
 
 
@@ -158,8 +161,7 @@ def resend_restatements(spark: SparkSession, source: str) -> DataFrame:
 
 def _history_store(spark, source, name, summary: history.Summary, key, measures):
     cols = ["business_date", key, "is_total", *measures]
-    # dates left out, with the reason, kept next to the history
-    summary.left_out.write.mode("overwrite").parquet(table_location(spark, source, name + "_left_out"))
+    _list_problems(summary.left_out, spark, source, name + "_left_out")
     out = _store(summary.rows, spark, source, name, ["business_date"], cols)
     return out.orderBy("business_date", "is_total", key)
 
@@ -198,6 +200,7 @@ def reconciliation_history(spark: SparkSession, source: str) -> DataFrame:
     date, stored partitioned by business date (a rerun replaces only its own
     dates)."""
     s = _reconciliation(spark, source)
+    _list_problems(s.left_out, spark, source, "reconciliation_history_left_out")
     out = _store(s.rows, spark, source, "reconciliation_history", ["business_date"], ["business_date", *RECON_COLUMNS])
     return out.orderBy("business_date", "is_total", "Account")
 
@@ -329,6 +332,36 @@ def reconcile_report(spark: SparkSession, source: str) -> DataFrame:
     return _run_report(spark, source, "reconcile", "reconcile_report", RECON_COLUMNS)
 
 
+def run_reports_from_files(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The morning job on the feed files under ``root``: the realized report,
+    the daily report and their comparison for every 'reconcile' request in
+    ``source``.
+
+    Stores each report, and the failed runs with the reason, in place of
+    earlier ones; returns the comparison with both feeds' third measure."""
+    t = Tables(spark, source)
+    requests = t.report_runs.where(F.col("report") == "reconcile")
+    book = runs.run_from_files(spark, root, requests, t.account_list)
+    failed = book.outcomes(["reconcile"]).where(F.col("reason").isNotNull())
+    _list_problems(failed.select("run_id", "reason"), spark, source, "morning_run_failed")
+    ok, sides = book.ok_runs("reconcile"), {}
+    for feed in layout.FEEDS:
+        summary = book.summary("reconcile", feed, ok)
+        sides[feed] = _store(summary, spark, source, f"morning_run_{feed}", ["run_id"], summary.columns)
+    out = reconcile(sides[layout.REALIZED], sides[layout.DAILY], by=["run_id"])
+    for feed, measure in ((layout.REALIZED, "TodayCouponPayment"), (layout.DAILY, "TodayTotalPL")):
+        own = sides[feed].select("run_id", "is_total", F.col(layout.FEED_KEY[feed]).alias("Account"), F.col(measure).alias(f"{feed}_{measure}"))
+        out = out.join(own, ["run_id", "is_total", "Account"], "left")
+    columns = ["run_id", *RECON_COLUMNS, "RealizedPL_TodayCouponPayment", "DailyPL_TodayTotalPL"]
+    return _store(out, spark, source, "morning_run", ["run_id"], columns).orderBy("run_id", "is_total", "Account")
+
+
+def position_summary_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Position summary of the workbook files under ``root``, stored per
+    workbook with the failing ones listed apart."""
+    return _position_summary(spark, scan_workbooks(spark, root), root)
+
+
 # ------------------------------------------------------------------ display
 
 def accounting_format(spark: SparkSession, source: str) -> DataFrame:
@@ -368,7 +401,12 @@ def statement_layout_check(spark: SparkSession, source: str) -> DataFrame:
 def position_summary_report(spark: SparkSession, source: str) -> DataFrame:
     """Six P&L measures per workbook and account with a total, stored per
     workbook; failing workbooks are listed apart."""
-    summary, failed = statements.position_summary(Tables(spark, source).statement_cells)
+    return _position_summary(spark, Tables(spark, source).statement_cells, source)
+
+
+def _position_summary(spark, cells, source) -> DataFrame:
+    summary, failed = statements.position_summary(cells)
+    _list_problems(failed, spark, source, "position_summary_report_failed")
     cols = ["workbook", "Account", "is_total", *statements.MEASURES_OUT]
     out = _store(summary, spark, source, "position_summary_report", ["workbook"], cols)
     return out.orderBy("workbook", "is_total", "Account")
@@ -391,7 +429,7 @@ def mtd_rollforward_check(spark: SparkSession, source: str) -> DataFrame:
     figures, per listed account and business date."""
     t = Tables(spark, source)
     h = history.daily_mtd_history(t.feed_files, t.daily_rows, t.account_list)
-    return history.mtd_rollforward_check(h.rows).orderBy("business_date", "AccountNumber")
+    return history.mtd_rollforward_check(h.rows, h.left_out).orderBy("business_date", "AccountNumber")
 
 
 def delivery_lateness_by_entity(spark: SparkSession, source: str) -> DataFrame:

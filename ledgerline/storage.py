@@ -89,14 +89,11 @@ def materialize(df: DataFrame, name: str = "part") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Store a report, replacing the previous output: the whole output, or
-    with ``partition_by`` only the partitions ``df`` holds.  CSV output has a
-    header line."""
-    if partition_by:
-        replace_partitions(df, path, list(partition_by), fmt)
-        return
-    w = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        w = w.option("header", True)
-    w.save(path)
+def store_table(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Store a job's whole result in place of its earlier one and return what
+    was stored, in the columns and types of ``df``.
+
+    A date, request or workbook that the result no longer has is gone from the
+    table; a result without rows is an empty table."""
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

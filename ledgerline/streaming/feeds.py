@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from ledgerline import layout
 from ledgerline.plans import history, typed
 from ledgerline.sources.feeds import deliveries
-from ledgerline.storage import replace_partitions
+from ledgerline.storage import materialize, replace_partitions
 
 KIND = "__kind"
 
@@ -42,17 +42,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _staged(spark: SparkSession, path: str, schema: T.StructType, ids: list | None = None) -> DataFrame:
+def _staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Everything staged under ``path`` (all batches), or an empty frame.
-    With ``ids``, only the lines of those deliveries: lines are staged
-    partitioned by ``delivery_id``, so the filter prunes whole folders and a
-    batch reads only the deliveries it recomputes."""
+    Lines are staged partitioned by ``delivery_id``, so joining them with the
+    deliveries of the touched dates reads only those folders."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    if ids is not None:
-        df = df.where(F.col("delivery_id").isin(ids))
-    return df.select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _stage(df: DataFrame, path: str, epoch: int, by: str | None = None) -> None:
@@ -62,18 +58,11 @@ def _stage(df: DataFrame, path: str, epoch: int, by: str | None = None) -> None:
     w.parquet(f"{path}/batch={epoch}")
 
 
-def _current_ids(catalog_scope: DataFrame, feed: str) -> list:
-    """Current delivery ids of ``feed`` among the catalog rows in scope (the
-    files of the touched dates: a bounded list)."""
-    from ledgerline.sources.feeds import current_of_feed
-
-    return [r[0] for r in current_of_feed(catalog_scope, feed).select("delivery_id").collect()]
-
-
 def _replace_dates(out: DataFrame, table: str, dates: list) -> None:
     """Replace the partitions of ``dates`` in ``table`` with the rows of
     ``out``; a date without rows gets an empty partition."""
     spark = out.sparkSession
+    out = materialize(out, "dates")
     replace_partitions(out, table, ["business_date"])
     have = {r[0] for r in out.select("business_date").distinct().collect()}
     empty = spark.createDataFrame([], out.drop("business_date").schema)
@@ -128,7 +117,7 @@ def realized_feed_stream(
     checkpoint: str,
     catalog_schema: T.StructType,
     rows_schema: T.StructType,
-    max_files_per_batch: int | None = 1,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Ingest RealizedPL deliveries and lines arriving as Parquet files in
     two folders into the typed table ``table`` (partitioned by business
@@ -147,7 +136,7 @@ def realized_feed_stream(
         if not dates:
             return
         scope = _by_dates(catalog_all, dates)
-        rows = _staged(spark, rows_dir, rows_schema, _current_ids(scope, layout.REALIZED))
+        rows = _staged(spark, rows_dir, rows_schema)
         out = typed.typed_feed(scope, rows, layout.REALIZED)
         _replace_dates(out, table, dates)
 
@@ -169,7 +158,7 @@ def reconciliation_stream(
     catalog_schema: T.StructType,
     realized_schema: T.StructType,
     daily_schema: T.StructType,
-    max_files_per_batch: int | None = 1,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Keep the reconciliation table ``table`` (partitioned by business
     date) up to date as deliveries and lines of both feeds arrive; each
@@ -192,8 +181,8 @@ def reconciliation_stream(
         scope = _by_dates(catalog_all, dates)
         s = history.reconciliation_history(
             scope,
-            _staged(spark, r_dir, realized_schema, _current_ids(scope, layout.REALIZED)),
-            _staged(spark, d_dir, daily_schema, _current_ids(scope, layout.DAILY)),
+            _staged(spark, r_dir, realized_schema),
+            _staged(spark, d_dir, daily_schema),
             account_list,
         )
         _replace_dates(s.rows, table, dates)

@@ -31,7 +31,7 @@ def report_run_stream(
     account_list: DataFrame,
     store: str,
     checkpoint: str,
-    max_files_per_batch: int | None = 1,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Serve every request file available now; results go under ``store``
     (``<store>/reports/<report>`` and ``<store>/outcomes``)."""

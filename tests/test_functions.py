@@ -126,3 +126,10 @@ def test_table_reports_reject_malformed_listed_amounts(spark):
     )
     got = [tuple(r) for r in position_report(rows).collect()]
     assert got == [("A01", False, D(3), D(1), D(1), D(2), D(0), D(2)), ("Total", True, D(3), D(1), D(1), D(2), D(0), D(2))]
+
+
+def test_an_amount_ends_with_its_digits(spark):
+    from ledgerline.functions.columns import is_malformed
+
+    rows = spark.createDataFrame([("12.50",), ("12.50\n",)], "a string")
+    assert [r[0] for r in rows.select(is_malformed("a")).collect()] == [False, True]

@@ -257,9 +257,9 @@ def test_mtd_rollforward_against_brute_force(spark):
     for i, d in enumerate(days):
         f.deliver(i + 1, "EAA", layout.DAILY, d, hdr, lines[d])
     ff, _, dl = f.frames(spark)
-    h = history.daily_mtd_history(ff, dl, accounts(spark, LISTED)).rows
+    h = history.daily_mtd_history(ff, dl, accounts(spark, LISTED))
     got = {(r.business_date.isoformat(), r.AccountNumber): (r.expected_MTDRealizedPL, r.MTDRealizedPL_gap, r.rolls_forward)
-           for r in history.mtd_rollforward_check(h).collect()}
+           for r in history.mtd_rollforward_check(h.rows, h.left_out).collect()}
     # brute force: running sums per account and month over the lines above
     want = {}
     run = {}
@@ -270,6 +270,10 @@ def test_mtd_rollforward_against_brute_force(spark):
             gap = D(ln[6]) - run[key]
             want[(dt.date(int(d[:4]), int(d[4:6]), int(d[6:])).isoformat(), ln[0])] = (run[key], gap, gap == 0)
     assert got == want
+    # after a date that was left out the running sum is unknown
+    lost = spark.createDataFrame([(dt.date(2024, 1, 3), "malformed_amount")], "business_date date, reason string")
+    after = {(r.business_date.isoformat(), r.AccountNumber): r.rolls_forward for r in history.mtd_rollforward_check(h.rows, lost).collect()}
+    assert after == {k: v[2] if k[0] < "2024-01-03" or k[0] > "2024-01-31" else None for k, v in want.items()}
 
 
 def test_rerun_differences_after_redelivery(spark):
@@ -331,7 +335,7 @@ def test_reconciliation_export_writes_one_csv_per_request(spark, tmp_path):
                  (4, "reconcile", "2024-01-09", ["EAA"], "core_pl")]).write.parquet(f"{folder}/report_runs.parquet")
     shown = jobs.reconciliation_export(spark, folder)
     assert shown.where("run_id = 3 AND is_total").first().Difference_TodayRealizedPL == "(54.50)"
-    files = glob.glob(table_location(spark, folder, "reconciliation_export") + "/*/*.csv")
+    files = glob.glob(table_location(spark, folder, "reconciliation_export").removeprefix("file:") + "/*/*.csv")
     assert len(files) == 1  # run 4 fails (its file is missing) and exports nothing
     with open(files[0], newline="", encoding="utf-8") as f:
         lines = list(csv.reader(f))
@@ -388,3 +392,34 @@ def test_position_vs_feed_week_mapping(spark):
            for r in position_vs_feed(cells, typed_feed(ff, rl, layout.REALIZED)).collect()}
     # week of Friday 2024-01-05: Saturday 2023-12-30 through Friday 2024-01-05
     assert got == {"A01": (D(10), D(9), D(1), D(3)), "S99": (D(5), None, None, None), "F77": (None, D(21), None, D(0))}
+
+
+def test_later_runs_drop_what_is_gone(spark, tmp_path):
+    """A redelivery with malformed money takes its date out of the stored history and fails its requests."""
+    from builders import accounts as acc_frame
+    from ledgerline.plans import jobs
+    from ledgerline.storage import table_location
+
+    hdr = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
+    folder = str(tmp_path / "tables")
+    acc_frame(spark, LISTED).write.parquet(f"{folder}/account_list.parquet")
+    runs(spark, [(1, "realized", "2024-01-04", ["EAA"], "core_pl")]).write.parquet(f"{folder}/report_runs.parquet")
+
+    def after(*deliveries):
+        f = Feeds()
+        for i, (day, value) in enumerate(deliveries):
+            f.deliver(i, "EAA", layout.REALIZED, day, hdr, [("A01", value, "0", "0")])
+        files, realized, _ = f.frames(spark)
+        files.write.mode("overwrite").parquet(f"{folder}/feed_files.parquet")
+        realized.write.mode("overwrite").parquet(f"{folder}/realized_rows.parquet")
+        f.frames(spark)[2].write.mode("overwrite").parquet(f"{folder}/daily_rows.parquet")
+        days = {r.business_date.isoformat() for r in jobs.realized_pl_history(spark, folder).collect()}
+        return days, jobs.realized_pl_report(spark, folder).count()
+
+    assert after(("20240102", "1"), ("20240103", "2")) == ({"2024-01-02", "2024-01-03"}, 2)
+    assert after(("20240102", "1"), ("20240103", "2"), ("20240103", "(2.00)")) == ({"2024-01-02"}, 0)
+    left = spark.read.parquet(table_location(spark, folder, "realized_pl_history_left_out")).collect()
+    assert [(r.business_date.isoformat(), r.reason) for r in left] == [("2024-01-03", "malformed_amount")]
+    assert jobs.realized_feed_typed(spark, folder).count() == 1
+    kept = spark.read.parquet(table_location(spark, folder, "realized_feed_typed_quarantine")).collect()
+    assert [(r.Account, r.TodayRealizedPL) for r in kept] == [("A01", "(2.00)")]
