@@ -116,7 +116,7 @@ def find_notices(batch: pa.RecordBatch, phrases: dict[str, str], automata: list[
             taken = max((a.accepts(codes, at) for at in starts.tolist()), default=0)
             if taken:
                 labels.setdefault(i, set()).add(a.label)
-                score[i] = max(score[i], min(1.0, taken / len(a.steps)))
+                score[i] = max(score[i], 0.5 + 0.5 * min(1.0, taken / len(a.steps)))
     some = n_base > 0
     joined = lambda found: pa.array([",".join(sorted(found.get(i, ()))) for i in range(batch.num_rows)], pa.string())
     return pa.RecordBatch.from_arrays(
@@ -128,7 +128,7 @@ def find_notices(batch: pa.RecordBatch, phrases: dict[str, str], automata: list[
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """License notices of each row's text.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the plain ``phrases``: number of places, first and last place in words from 0 (null if none), and their licenses.  ``labels`` adds what the templates accept; ``score`` is 1 for a plain phrase, else the matched share of the fullest wording (0: no notice).  Null texts count as empty; repeated rows are scanned alike; other columns are ignored."""
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the plain ``phrases``: number of places, first and last place in words from 0 (null if none), and their licenses.  ``labels`` adds what the templates accept; ``score`` is 1 for a plain phrase, else 0.5 for the mandatory wording and more for optional regions (0: no notice).  Null texts count as empty; repeated rows are scanned alike; other columns are ignored."""
     automata = [compile_template(label, t) for label, all_ in templates.items() for t in all_]
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     return map_slices(documents.select("doc_id", "text"), lambda b: find_notices(b, phrases, automata), schema)

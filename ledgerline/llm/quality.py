@@ -35,10 +35,10 @@ def usual_rules() -> list[Rule]:
         Rule("too short or repetitive", F.col("base_failed")),
         Rule("symbols", F.col("n_symbols") > 0.1 * n),
         Rule("word length", ~F.col("word_chars").between(2 * n, 25 * n)),
-        Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n"))),
+        Rule("repeated lines", (F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")))),
         Rule("shouting", F.length(F.regexp_replace("text", r"\P{Lu}+", "")) > 0.5 * F.col("word_chars")),
         Rule("no letters", F.length(F.regexp_replace("text", r"\P{L}+", "")) < 0.5 * F.col("word_chars")),
-        Rule("few distinct words", F.size(F.array_distinct("words")) < 0.1 * n),
+        Rule("few distinct words", F.size(F.array_distinct("words")) < 0.1 * n + 6),
     ]
 
 
