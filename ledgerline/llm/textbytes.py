@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SLICE_ROWS = 16_384
 CHUNK = 2 << 20
 
@@ -49,12 +49,12 @@ def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> Dat
     return rows.mapInArrow(run, schema)
 
 
-def map_slices(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
-    """Apply ``make`` to slices of the rows with a bounded size of text."""
+def map_slices(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str, size: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``make`` to slices of the rows with ``size`` bytes of text at most."""
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=size):
                 yield make(part)
 
     return map_batches(rows, run, schema)

@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids are kept in a Python worker, at most.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 _ENDINGS = ".,;:!?*#$%&|)-"
 _open: dict[str, WordTokens] = {}
 

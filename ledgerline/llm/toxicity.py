@@ -102,7 +102,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     known = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
     picked = bounded_sample(known.filter("toxic = 1"), "doc_id", most).unionByName(bounded_sample(known.filter("toxic = 0"), "doc_id", 2 * most))
     rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
-    return fit([tuple(r) for r in map_slices(rows, _features, "toxic int, buckets binary, shares binary").collect()])
+    return fit([tuple(r) for r in map_slices(rows, _features, "toxic int, buckets binary, shares binary", size=1 << 20).collect()])
 
 
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
