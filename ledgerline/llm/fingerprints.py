@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import materialize
 from .textbytes import buffer_of, map_batches, mix, shingles, slices, word_bounds, words
 
 BINS = 512
@@ -89,6 +90,8 @@ def with_successors(documents: DataFrame) -> DataFrame:
     firsts = rows.groupBy(stretch.alias("stretch")).agg(F.min("doc_id").alias("doc_id"))
     # one row a stretch: each stretch's first document goes to the one before, the very first to the last
     back = firsts.select("doc_id", F.coalesce(F.lag("stretch").over(Window.orderBy("stretch")), F.max("stretch").over(Window.partitionBy())).alias("before"))
+    # written first, so that its size is known and the join need not shuffle the texts
+    back = materialize(back, "stretches")
     return (
         rows.join(back, "doc_id", "left")
         .select("doc_id", "text", F.explode(F.array_compact(F.array(F.struct(stretch.alias("stretch"), F.lit(0).alias("extra")), F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("stretch"), F.lit(1).alias("extra")))))).alias("at"))
