@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
-SLICE_BYTES = 4 << 20
+#: Numpy needs some fifty times as much memory as the text it works on, in each Python worker.
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 16_384
-CHUNK = 2 << 20
+#: A little below a power of two, to which the tables of powers are rounded up.
+CHUNK = 1_000_000
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,7 +48,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
 def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """``rows.mapInArrow`` with this package at hand on the executors."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+
+    def run_and_free(batches):
+        yield from run(batches)
+        # the worker stays for later tasks; what Arrow keeps for reuse would add up
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_free, schema)
 
 
 def map_slices(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str, size: int = SLICE_BYTES) -> DataFrame:
