@@ -52,9 +52,9 @@ def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return text[whole], whole - bounds[text[whole]], code[whole], least[whole]
 
 
-def _runs(text: np.ndarray, least: np.ndarray) -> np.ndarray:
+def _runs(text: np.ndarray, first: np.ndarray, least: np.ndarray) -> np.ndarray:
     """Where runs of consecutive windows with one minimiser begin, and the number of windows."""
-    new = np.append(True, (text[1:] != text[:-1]) | (least[1:] != least[:-1]))[: len(text)]
+    new = np.append(True, (text[1:] != text[:-1]) | (first[1:] != first[:-1] + 1) | (least[1:] != least[:-1]))[: len(text)]
     return np.append(np.flatnonzero(new), len(text))
 
 
@@ -67,14 +67,14 @@ def _pack(window: int, full: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatc
     text, first, code, least = _windows(batch.column("text"), window)
     keep = ~np.isin(least, full)
     text, first, code, least = text[keep], first[keep], code[keep], least[keep]
-    cuts = _runs(text, least)
+    cuts = _runs(text, first, least)
     packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(code))])
     return pa.RecordBatch.from_arrays([*_keys(batch, text[cuts[:-1]]), pa.array(first[cuts[:-1]]), pa.array(least[cuts[:-1]].view(np.int64)), packed], ["doc_id", "text_key", "first", "bucket", "windows"])
 
 
 def _sizes(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    text, _, _, least = _windows(batch.column("text"), window)
-    bucket, n = np.unique(least[_runs(text, least)[:-1]].view(np.int64), return_counts=True)
+    text, first, _, least = _windows(batch.column("text"), window)
+    bucket, n = np.unique(least[_runs(text, first, least)[:-1]].view(np.int64), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(n.astype(np.int64))], ["bucket", "n"])
 
 

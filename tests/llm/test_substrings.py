@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import substrings as S
@@ -54,3 +55,14 @@ def test_sliding_minimum():
 
 def test_empty_table(docs):
     assert S.remove_repeats(docs([])).count() == 0
+
+
+def test_windows_keep_their_places_where_full_buckets_are_left_out():
+    words = np.random.default_rng(3).integers(0, 6, 400)
+    texts = pa.array([" ".join(f"w{i}" for i in words)])
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([1]), texts], ["doc_id", "text_key", "text"])
+    _, first, code, least = S._windows(texts, 8)
+    for full in np.unique(least):
+        runs = S._pack(8, np.array([full]), batch).to_pylist()
+        got = [(r["first"] + i, c) for r in runs for i, c in enumerate(np.frombuffer(r["windows"], np.uint64).tolist())]
+        assert got == list(zip(first[least != full].tolist(), code[least != full].tolist()))
