@@ -87,6 +87,19 @@ def delivery_account_sums(
     )
 
 
+def dates_left_out(current: DataFrame, sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Dates (business_date, reason) whose figures are not usable: a measure is
+    in none of the headers of ``current``, or ``sums`` counts ``bad_lines``."""
+    headers = current.groupBy("business_date").agg(
+        *[F.max(F.coalesce(F.array_contains("header", m), F.lit(False))).alias(f"has_{i}") for i, m in enumerate(measures)]
+    )
+    lacking = headers.where(reduce(lambda a, b: a | b, [~F.col(f"has_{i}") for i in range(len(measures))]))
+    malformed = sums.where(F.col("bad_lines") > 0).select("business_date").distinct()
+    return lacking.select("business_date", F.lit("missing_measure").alias("reason")).unionByName(
+        malformed.select("business_date", F.lit("malformed_amount").alias("reason"))
+    )
+
+
 def feed_summary(
     feed_files: DataFrame,
     rows: DataFrame,
@@ -133,20 +146,7 @@ def feed_summary(
         )
     )
     per_acct = materialize(per_acct, "account-sums")
-    # date checks: header coverage over the date's files, malformed kept lines
-    header_ok = current.groupBy("business_date").agg(
-        *[F.max(F.coalesce(F.array_contains("header", m), F.lit(False))).alias(f"has_{i}") for i, m in enumerate(check)]
-    )
-    no_measure = header_ok.where(
-        reduce(lambda a, b: a | b, [~F.col(f"has_{i}") for i in range(len(check))])
-    ).select("business_date", F.lit("missing_measure").alias("reason"))
-    malformed = (
-        per_acct.where(F.col("bad_lines") > 0)
-        .select("business_date")
-        .distinct()
-        .select("business_date", F.lit("malformed_amount").alias("reason"))
-    )
-    left_out = materialize(no_measure.unionByName(malformed), "left-out")
+    left_out = materialize(dates_left_out(current, per_acct, check), "left-out")
     bad_dates = left_out.select("business_date").distinct()
     ok_groups = current.select(*by).distinct().join(bad_dates, "business_date", "left_anti")
     accounts = per_acct.join(bad_dates, "business_date", "left_anti").select(
@@ -396,3 +396,36 @@ def mtd_rollforward_check(mtd_history_rows: DataFrame, left_out: DataFrame) -> D
         F.when(F.col("first_gap").isNull() | (F.col("business_date") < F.col("first_gap")), reduce(lambda x, y: x & y, gaps)).alias("rolls_forward"),
         (F.col("account_first") == F.col("month_first")).alias("month_started"),
     )
+
+
+def account_pl_trend(feed_files, realized_rows, account_list, list_name=DEFAULT_LIST) -> DataFrame:
+    """Realized P&L per listed account and business date with its sums over
+    the last 5 and 20 business dates and its rank on the day.
+
+    A date without a row of the account adds nothing; ``dates_5`` and
+    ``dates_20`` count the dates of each span that the history holds, so a sum
+    over fewer dates can be told from a full one.
+    """
+    from pyspark.sql import Window as W
+
+    catalog = materialize(current_catalog(feed_files), "catalog")
+    s = realized_pl_history(feed_files, realized_rows, account_list, list_name, catalog=catalog)
+    dates = catalog.where(F.col("feed") == layout.REALIZED).select("business_date").distinct()
+    dates = dates.join(s.left_out.select("business_date", F.lit(0).alias("held")).distinct(), "business_date", "left")
+    # one row per business date, however large the feeds are
+    day = W.orderBy("business_date")
+    dates = dates.select(
+        "business_date",
+        F.row_number().over(day).alias("date_no"),
+        *[F.sum(F.coalesce("held", F.lit(1))).over(day.rowsBetween(1 - n, 0)).cast("int").alias(f"dates_{n}") for n in (5, 20)],
+    )
+    own = W.partitionBy(layout.REALIZED_KEY).orderBy("date_no")
+    return s.rows.where(~F.col("is_total")).join(dates, "business_date").select(
+        "business_date",
+        layout.REALIZED_KEY,
+        "TodayRealizedPL",
+        *[F.sum("TodayRealizedPL").over(own.rangeBetween(1 - n, 0)).cast(layout.SUM_TYPE).alias(f"sum_{n}") for n in (5, 20)],
+        "dates_5",
+        "dates_20",
+        F.rank().over(W.partitionBy("business_date").orderBy(F.desc("TodayRealizedPL"))).alias("day_rank"),
+    )

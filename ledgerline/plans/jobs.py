@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import layout
 from ledgerline.functions.columns import format_accounting
 from ledgerline.operators.reconcile import reconcile
-from ledgerline.plans import history, quality, runs, statements, typed
+from ledgerline.plans import history, quality, runs, securities, statements, typed
 from ledgerline.sources.feeds import current_deliveries as _current_deliveries
 from ledgerline.sources.tables import Tables
 from ledgerline.sources.workbooks import scan_workbooks
@@ -450,3 +450,25 @@ def position_vs_feed_reconciliation(spark: SparkSession, source: str) -> DataFra
     t = Tables(spark, source)
     realized = typed.typed_feed(t.feed_files, t.realized_rows, layout.REALIZED)
     return statements.position_vs_feed(t.statement_cells, realized).orderBy("entity", "statement_date", "Account")
+
+
+def account_pl_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Realized P&L per listed account and date with rolling sums and the
+    day's rank."""
+    t = Tables(spark, source)
+    return history.account_pl_trend(t.feed_files, t.realized_rows, t.account_list).orderBy("business_date", "day_rank", "Account")
+
+
+def coupon_cash_vs_accrual(spark: SparkSession, source: str) -> DataFrame:
+    """Coupons accrued, paid and never paid per listed account and month."""
+    t = Tables(spark, source)
+    return securities.coupon_cash_vs_accrual(t.feed_files, t.realized_rows, t.account_list).orderBy("month", "Account")
+
+
+def security_breaks(spark: SparkSession, source: str) -> DataFrame:
+    """Securities on which the realized and daily books differ; dates and
+    entities that cannot be compared are listed apart."""
+    t = Tables(spark, source)
+    s = securities.security_breaks(t.feed_files, t.realized_rows, t.daily_rows, t.account_list)
+    _list_problems(s.left_out, spark, source, "security_breaks_left_out")
+    return s.rows.orderBy("business_date", "entity", "Account", "CUSIP")
