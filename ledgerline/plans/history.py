@@ -372,28 +372,37 @@ def mtd_rollforward_check(mtd_history_rows: DataFrame, left_out: DataFrame) -> D
 
     Columns: business_date, AccountNumber, then per pair (today, MTD):
     the reported MTD, ``expected_<MTD>`` and ``<MTD>_gap`` (reported minus
-    expected), and ``rolls_forward`` (all gaps zero; NULL after a date of the
-    month that is ``left_out`` of the history, as its figures are unknown).
+    expected), and ``rolls_forward`` (all gaps zero).
+
+    The figures of a date that is ``left_out`` of the history are unknown.  An
+    account's first line after it has no expected figure and no verdict; from
+    there on the reported month-to-date figure of that line plus the today
+    figures since then is what is expected.
     """
     from pyspark.sql import Window as W
 
     a = mtd_history_rows.where(~F.col("is_total")).withColumn("month", F.trunc("business_date", "month"))
     firsts = a.groupBy("month").agg(F.min("business_date").alias("month_first"))
-    w = W.partitionBy(layout.DAILY_KEY, "month").orderBy("business_date").rowsBetween(W.unboundedPreceding, W.currentRow)
+    lost = left_out.groupBy(F.trunc("business_date", "month").alias("month")).agg(F.collect_set("business_date").alias("lost"))
+    a = a.join(lost, "month", "left").withColumn("lost", F.coalesce("lost", F.array().cast("array<date>")))
+    a = a.withColumn("restarts", F.size(F.filter("lost", lambda d: d < F.col("business_date"))))
+    w = W.partitionBy(layout.DAILY_KEY, "month", "restarts").orderBy("business_date").rowsBetween(W.unboundedPreceding, W.currentRow)
+    restarted = F.col("restarts") > 0
+    unknown = F.array_contains("lost", F.col("business_date")) | (restarted & (F.col("business_date") == F.min("business_date").over(w)))
+    a = a.withColumn("unknown", unknown)
     cols = ["business_date", layout.DAILY_KEY]
     gaps = []
     for today, mtd in ROLLED:
-        a = a.withColumn(f"expected_{mtd}", F.sum(today).over(w).cast(layout.SUM_TYPE))
+        before = F.when(restarted, F.first(mtd).over(w) - F.first(today).over(w)).otherwise(0)
+        a = a.withColumn(f"expected_{mtd}", F.when(~F.col("unknown"), before + F.sum(today).over(w)).cast(layout.SUM_TYPE))
         a = a.withColumn(f"{mtd}_gap", (F.col(mtd) - F.col(f"expected_{mtd}")).cast(layout.SUM_TYPE))
         cols += [mtd, f"expected_{mtd}", f"{mtd}_gap"]
         gaps.append(F.col(f"{mtd}_gap") == 0)
     a = a.withColumn("account_first", F.min("business_date").over(W.partitionBy(layout.DAILY_KEY, "month")))
     a = a.join(firsts, "month")
-    gap = left_out.groupBy(F.trunc("business_date", "month").alias("month")).agg(F.min("business_date").alias("first_gap"))
-    a = a.join(gap, "month", "left")
     return a.select(
         *cols,
-        F.when(F.col("first_gap").isNull() | (F.col("business_date") < F.col("first_gap")), reduce(lambda x, y: x & y, gaps)).alias("rolls_forward"),
+        reduce(lambda x, y: x & y, gaps).alias("rolls_forward"),
         (F.col("account_first") == F.col("month_first")).alias("month_started"),
     )
 

@@ -276,6 +276,30 @@ def test_mtd_rollforward_against_brute_force(spark):
     assert after == {k: v[2] if k[0] < "2024-01-03" or k[0] > "2024-01-31" else None for k, v in want.items()}
 
 
+def test_mtd_rollforward_restarts_after_a_left_out_date(spark):
+    # made-up daily lines: the 3rd has malformed money; A02's MTD is wrong on the 8th, A01's never
+    hdr = ["AccountNumber", "TodayUnrealizedPL", "TodayRealizedPL", "TodayCouponInterest", "TodayTotalPL",
+           "MTDUnrealizedPL", "MTDRealizedPL", "MTDCouponInterest", "MTDTotalPL"]
+    line = lambda account, today, mtd: (account, "0", today, "0", "0", "0", mtd, "0", "0")
+    f = Feeds()
+    for i, (day, lines) in enumerate({
+        "20240102": [line("A01", "1", "1"), line("A02", "1", "1")],
+        "20240103": [line("A01", "(2.00)", "3"), line("A02", "1", "2")],
+        "20240104": [line("A01", "3", "6")],
+        "20240105": [line("A01", "4", "10"), line("A02", "5", "7")],
+        "20240108": [line("A01", "5", "15"), line("A02", "1", "9")],
+    }.items()):
+        f.deliver(i + 1, "EAA", layout.DAILY, day, hdr, lines)
+    ff, _, dl = f.frames(spark)
+    h = history.daily_mtd_history(ff, dl, accounts(spark, LISTED))
+    got = {(r.business_date.day, r.AccountNumber): (r.expected_MTDRealizedPL, r.rolls_forward)
+           for r in history.mtd_rollforward_check(h.rows, h.left_out).collect()}
+    assert got == {
+        (2, "A01"): (1, True), (2, "A02"): (1, True), (4, "A01"): (None, None), (5, "A01"): (10, True),
+        (5, "A02"): (None, None), (8, "A01"): (15, True), (8, "A02"): (8, False),
+    }
+
+
 def test_rerun_differences_after_redelivery(spark):
     import datetime as dt
 
