@@ -121,8 +121,9 @@ def realized_feed_stream(
 ) -> None:
     """Ingest RealizedPL deliveries and lines arriving as Parquet files in
     two folders into the typed table ``table`` (partitioned by business
-    date), processing all files available now.  ``checkpoint`` holds the
-    query's progress; staging lives next to the table."""
+    date), processing all files available now.  Lines with malformed amounts
+    go as they are to ``<table>__quarantine``, by business date too.
+    ``checkpoint`` holds the query's progress; staging lives next to the table."""
     staging = f"{table}__staging"
     cat_dir, rows_dir = f"{staging}/catalog", f"{staging}/rows"
 
@@ -137,6 +138,7 @@ def realized_feed_stream(
             return
         scope = _by_dates(catalog_all, dates)
         rows = _staged(spark, rows_dir, rows_schema)
+        _replace_dates(typed.quarantined_rows(scope, rows, layout.REALIZED), f"{table}__quarantine", dates)
         out = typed.typed_feed(scope, rows, layout.REALIZED)
         _replace_dates(out, table, dates)
 

@@ -52,6 +52,24 @@ def test_realized_stream_restart_and_supersede(spark):
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
+def test_realized_stream_quarantines_malformed_lines(spark):
+    # made-up deliveries: the malformed line of the 4th is corrected by a redelivery, that of the 5th is not
+    f = Feeds()
+    f.deliver(1, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "(1.00)", "1", "0")], dt.datetime(2024, 1, 4, 20))
+    f.deliver(2, "EAA", layout.REALIZED, "20240105", HDR, [("A01", "(2.00)", "1", "0"), ("A02", "2", "1", "0")])
+    f.deliver(3, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "-1", "1", "0")], dt.datetime(2024, 1, 5, 9))
+    base = tempfile.mkdtemp(prefix="stream-")
+    cat, lines, table = f"{base}/catalog", f"{base}/lines", f"{base}/table"
+    rs = rows_schema(layout.REALIZED)
+    seen = []
+    for ids in ({1, 2}, {3}):
+        land(spark, cat, [x for x in f.files if x[0] in ids], FEED_FILES)
+        land(spark, lines, [r for r in f.lines[layout.REALIZED] if r[0] in ids], rs)
+        realized_feed_stream(spark, cat, lines, table, f"{base}/ckpt", FEED_FILES, rs)
+        seen.append(sorted((r.delivery_id, r.TodayRealizedPL) for r in spark.read.parquet(f"{table}__quarantine").collect()))
+    assert seen == [[(1, "(1.00)"), (2, "(2.00)")], [(2, "(2.00)")]]
+
+
 def test_reconciliation_stream_matches_history(spark):
     f = feeds()
     base = tempfile.mkdtemp(prefix="recon-stream-")
