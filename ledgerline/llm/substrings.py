@@ -12,15 +12,17 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import checked_broadcast
 from ..storage import materialize
 from .textbytes import buffer_of, map_batches, map_slices, shingles, word_bounds, words
 
 WINDOW = 35
-#: Packed strings that a bucket may get; the windows of fuller buckets are counted one by one.
-BUCKET = 20_000
+#: Windows that a bucket may get, in however many packed strings; those of fuller buckets are counted one by one.
+BUCKET = 1 << 18
 #: Buckets that can be fuller than the above, at most.
 FULL_BUCKETS = 100_000
 #: Windows that are sorted together.
@@ -58,7 +60,7 @@ def _runs(text: np.ndarray, first: np.ndarray, least: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(new), len(text))
 
 
-def _keys(batch: pa.RecordBatch, index: np.ndarray) -> list[pa.Array]:
+def _keys(batch: pa.RecordBatch | pa.Table, index: np.ndarray) -> list[pa.Array | pa.ChunkedArray]:
     return [batch.column(k).take(pa.array(index)) for k in ("doc_id", "text_key")]
 
 
@@ -73,8 +75,7 @@ def _pack(window: int, full: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatc
 
 
 def _sizes(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    text, first, _, least = _windows(batch.column("text"), window)
-    bucket, n = np.unique(least[_runs(text, first, least)[:-1]].view(np.int64), return_counts=True)
+    bucket, n = np.unique(_windows(batch.column("text"), window)[3].view(np.int64), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(n.astype(np.int64))], ["bucket", "n"])
 
 
@@ -88,8 +89,8 @@ def _loose(window: int, full: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBat
 def _repeated(window: int):
     """For packed runs sorted by bucket: word ranges covered by windows that occur again."""
 
-    def of(rows: pa.RecordBatch) -> pa.RecordBatch:
-        size = np.diff(np.frombuffer(rows.column("windows").buffers()[1], np.int32)[rows.column("windows").offset :][: rows.num_rows + 1]) // 8
+    def of(rows: pa.Table) -> list[pa.RecordBatch]:
+        size = pc.binary_length(rows.column("windows")).to_numpy().astype(np.int64) // 8
         code = np.frombuffer(b"".join(rows.column("windows").to_pylist()), np.uint64)
         run = np.repeat(np.arange(rows.num_rows), size)
         bucket = rows.column("bucket").to_numpy()[run]
@@ -103,7 +104,7 @@ def _repeated(window: int):
         begin = np.flatnonzero(again & ~(inner & np.append(False, again[:-1])[: len(run)]))
         end = np.flatnonzero(again & ~(np.append(inner[1:], False)[: len(run)] & np.append(again[1:], False)[: len(run)]))
         first = rows.column("first").to_numpy()[run[begin]] - (np.cumsum(size) - size)[run[begin]]
-        return pa.RecordBatch.from_arrays([*_keys(rows, run[begin]), pa.array(first + begin), pa.array(first + end + window)], ["doc_id", "text_key", "start", "end"])
+        return pa.Table.from_arrays([*_keys(rows, run[begin]), pa.array(first + begin), pa.array(first + end + window)], ["doc_id", "text_key", "start", "end"]).to_batches()
 
     def run(batches):
         held, n = [], 0
@@ -113,14 +114,14 @@ def _repeated(window: int):
             held.append(batch)
             n += batch.column("windows").nbytes // 8
             if n >= SORTED:
-                rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                rows = pa.Table.from_batches(held)
                 bucket = rows.column("bucket").to_numpy()
                 last = int(np.searchsorted(bucket, bucket[-1]))
                 if last:
-                    yield of(rows.slice(0, last))
-                    held, n = [rows.slice(last)], 0
+                    yield from of(rows.slice(0, last))
+                    held, n = rows.slice(last).to_batches(), 0
         if held:
-            yield of(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+            yield from of(pa.Table.from_batches(held))
 
     return run
 
@@ -133,15 +134,16 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     kind = f"doc_id {dict(documents.dtypes)['doc_id']}, text_key int"
     sizes = materialize(map_slices(rows.select("text"), lambda b: _sizes(window, b), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") > BUCKET), "buckets")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    # at most FULL_BUCKETS buckets can hold over this share of all strings
+    # at most FULL_BUCKETS buckets can hold over this share of all windows
     full = np.array([r.bucket for r in sizes.filter(F.col("n") > total // FULL_BUCKETS).collect()], np.int64).view(np.uint64)
     packed = map_slices(rows, lambda b: _pack(window, full, b), f"{kind}, first long, bucket long, windows binary")
     found = map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), _repeated(window), f"{kind}, start long, end long")
     if not len(full):
         return found
     loose = map_slices(rows, lambda b: _loose(window, full, b), f"{kind}, first long, code long, bucket long")
-    again = loose.groupBy("bucket", "code").count().filter("count > 1").drop("count")
-    return found.unionByName(loose.join(again, ["bucket", "code"], "left_semi").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + window).alias("end")))
+    # written first, so that its size is known: if it is small, the copies of a common window stay where they are
+    again = materialize(loose.groupBy("bucket", "code").count().filter("count > 1").drop("count"), "again")
+    return found.unionByName(loose.join(checked_broadcast(again), ["bucket", "code"], "left_semi").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("first") + window).alias("end")))
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:

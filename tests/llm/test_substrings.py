@@ -66,3 +66,19 @@ def test_windows_keep_their_places_where_full_buckets_are_left_out():
         runs = S._pack(8, np.array([full]), batch).to_pylist()
         got = [(r["first"] + i, c) for r in runs for i, c in enumerate(np.frombuffer(r["windows"], np.uint64).tolist())]
         assert got == list(zip(first[least != full].tolist(), code[least != full].tolist()))
+
+
+def test_bucket_sizes_count_the_windows_of_long_runs():
+    phrase = "one two three four five six "
+    batch = pa.RecordBatch.from_arrays([pa.array([phrase * 500, phrase * 100])], ["text"])
+    assert [r["n"] for r in S._sizes(35, batch).to_pylist()] == [3000 - 34 + 600 - 34]
+
+
+def test_batches_of_a_bucket_are_searched_together(monkeypatch):
+    words = np.random.default_rng(5).integers(0, 3, 300)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([1]), pa.array([" ".join(f"w{i}" for i in words)])], ["doc_id", "text_key", "text"])
+    rows = S._pack(8, np.zeros(0, np.uint64), batch).sort_by("bucket")
+    found = lambda batches: sorted(tuple(r.values()) for b in S._repeated(8)(batches) for r in b.to_pylist())
+    whole = found([rows])
+    monkeypatch.setattr(S, "SORTED", 1)
+    assert whole and found([rows.slice(i, 1) for i in range(rows.num_rows)]) == whole
