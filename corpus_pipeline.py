@@ -20,23 +20,30 @@ from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerline.storage import materialize
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, which are written first so that their size is known to the join."""
-    return docs.join(materialize(ids.select("doc_id").distinct(), "kept"), "doc_id", "left_semi").select(docs.columns)
+ROW = "row_number_in_stage"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, as ids can be null or repeated; written, so that the numbers stay."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = learn_toxicity(docs, labels.filter(~held_out("doc_id")))
-    toxic = materialize(score_toxicity(docs, model).filter("predicted = 1").select("doc_id").distinct(), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    scores = score_toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), model)
+    toxic = materialize(scores.filter("predicted = 1").select(F.col("doc_id").alias(ROW)), "toxic")
+    return rows.join(toxic, ROW, "left_anti").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows that repeat its id go too."""
-    groups = near_duplicates(docs)
-    return _only(docs, groups.filter("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """Keep one row of each group of near-duplicates: that with the smallest id, of equal ids the first."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text"))
+    kept = materialize(groups.filter("doc_id = component_id").select(f"doc_id.{ROW}"), "kept")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
