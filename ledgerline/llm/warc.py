@@ -35,7 +35,8 @@ def _record(kind: str | Column, record_id: Column, date: str, block: Column, *fi
 
 
 def _id(kind: str, page_id: Column) -> Column:
-    code = F.md5(F.concat(F.lit(f"{kind} "), page_id.cast("string")))
+    """An id for a page and its payload, as pages with equal ids can have different payloads."""
+    code = F.md5(F.concat(F.lit(f"{kind} "), page_id.cast("string"), F.lit(" "), F.col("digest")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(code, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -47,8 +48,8 @@ def write_archive(pages: DataFrame, path: str, least: int = LEAST_REVISIT, date:
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]+", "%20").alias("url"), payload.alias("payload"), F.octet_length(payload).alias("size"), base32_sha1(payload.cast("binary")).alias("digest"))
     digests = materialize(pages.filter(F.col("size") >= least).select("page_id", "digest"), "digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = materialize(digests.join(first, "digest").filter("page_id <> first").select("page_id", "first").distinct(), "revisits")
-    pages = pages.join(revisits, "page_id", "left")
+    revisits = materialize(digests.join(first, "digest").filter("page_id <> first").select("page_id", "digest", "first").distinct(), "revisits")
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
 
     # a payload that holds the mark between records is parted there by chunked transfer coding
     chunks = F.transform(F.split("payload", r"(?<=WA)(?=RC/1\.1\r\n)"), lambda c: F.concat(F.lower(F.hex(F.octet_length(c))), F.lit("\r\n"), c, F.lit("\r\n")))

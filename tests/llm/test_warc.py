@@ -35,3 +35,11 @@ def test_empty_table(spark):
     path = work_folder(spark, "pages")
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_captures(spark, path).count() == 0
+
+
+def test_pages_with_one_id_keep_their_payloads(spark):
+    path = work_folder(spark, "pages")
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other")]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = [(r.page_id, r.response.type, r.response.payload and bytes(r.response.payload), r.response.refers_to) for r in read_captures(spark, path).collect()]
+    assert sorted(got, key=str) == [(1, "response", b"same", None), (2, "response", b"other", None), (2, "revisit", None, 1)]
