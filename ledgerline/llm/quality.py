@@ -38,7 +38,8 @@ def usual_rules() -> list[Rule]:
         Rule("repeated lines", (F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")))),
         Rule("shouting", F.length(F.regexp_replace("text", r"\P{Lu}+", "")) > 0.5 * F.col("word_chars")),
         Rule("no letters", F.length(F.regexp_replace("text", r"\P{L}+", "")) < 0.5 * F.col("word_chars")),
-        Rule("few distinct words", F.size(F.array_distinct("words")) < 0.1 * n + 6),
+        # vocabulary grows more slowly than text, so long texts need no more than a fixed number
+        Rule("few distinct words", F.size(F.array_distinct("words")) < F.least(0.1 * n, F.lit(500)) + 6),
     ]
 
 

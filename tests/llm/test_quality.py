@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.quality import Rule, apply_rules, ordered_by_yield, word_statistics
+from ledgerline.llm.quality import Rule, apply_rules, ordered_by_yield, usual_rules, word_statistics
 
 
 def brute(text):
@@ -35,3 +35,11 @@ def test_rules_that_reject_more_for_less_come_first(docs):
     rows = word_statistics(docs([PROSE] * 50))
     none, all_ = Rule("none", F.lit(False)), Rule("all", F.lit(True))
     assert [r.name for r in ordered_by_yield([none, all_], rows)] == ["all", "none"]
+
+
+def test_long_texts_need_no_more_distinct_words(docs):
+    rule = [r for r in usual_rules() if r.name == "few distinct words"]
+    # made-up texts of 20,000 words, of which 1,000 and 100 are distinct
+    texts = [" ".join(f"word{i % n}" for i in range(20_000)) for n in (1_000, 100)]
+    rows = word_statistics(docs(texts)).select("doc_id", rule[0].fails.alias("fails")).collect()
+    assert {r.doc_id: r.fails for r in rows} == {0: False, 1: True}
