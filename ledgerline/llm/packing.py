@@ -32,19 +32,24 @@ RANKED = 10_000
 VOCABULARY = "word_bpe_49k.json"
 
 
-def _checksums(path: str, length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _token_bytes(path: str, literal: bool, texts: pa.Array) -> list[bytes]:
+    """The ids of each text with the closing one, as little-endian unsigned 32-bit integers."""
+    ids, bounds = WordTokens.at(path, literal).encode(texts)
+    data, end = ids.astype("<u4", copy=False).tobytes(), np.array([END], "<u4").tobytes()
+    return [data[4 * a : 4 * b] + end for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _checksums(path: str, literal: bool, length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Number of tokens of each text and the checksum of each ``length`` of them."""
-    end = np.array([END], "<u4").tobytes()
-    ids = [x + end for x in WordTokens.at(path).encode([t or "" for t in batch.column("text").to_pylist()])]
+    ids = _token_bytes(path, literal, batch.column("text"))
     sums = [[zlib.crc32(x[a : a + 4 * length]) for a in range(0, len(x), 4 * length)] for x in ids]
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(sums, pa.list_(pa.int64()))], ["doc_id", "text_key", "tokens", "sums"])
 
 
-def _cut_checksums(path: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_checksums(path: str, literal: bool, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Checksums of the pieces of texts that were cut elsewhere."""
-    end = np.array([END], "<u4").tobytes()
-    ids = WordTokens.at(path).encode([t or "" for t in batch.column("text").to_pylist()])
-    sums = [[zlib.crc32((x + end)[4 * p["start"] : 4 * (p["start"] + p["length"])]) for p in pieces] for x, pieces in zip(ids, batch.column("pieces").to_pylist())]
+    ids = _token_bytes(path, literal, batch.column("text"))
+    sums = [[zlib.crc32(x[4 * p["start"] : 4 * (p["start"] + p["length"])]) for p in pieces] for x, pieces in zip(ids, batch.column("pieces").to_pylist())]
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), pa.array(sums, pa.list_(pa.int64()))], ["doc_id", "pieces", "sums"])
 
 
@@ -74,13 +79,13 @@ def deal(patterns: list[tuple[np.ndarray, int]], sizes: np.ndarray) -> list[tupl
     return out
 
 
-def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH, literal: bool = False) -> DataFrame:
     """Pieces of the rows' token ids and where they lie in sequences of ``length``.
 
-    ``doc_id``, ``start`` and ``length`` (which of the document's ids), ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens`` (with the closing id), ``sequence_id`` and ``offset`` (where the piece lies).  Each id lies in exactly one piece.  The last sequences are powers of two long.  ``tokenizer`` is the path of a word-based BPE vocabulary on the executors.  Null and empty texts have the closing id alone; repeated rows are packed as often as they occur."""
+    ``doc_id``, ``start`` and ``length`` (which of the document's ids), ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens`` (with the closing id), ``sequence_id`` and ``offset`` (where the piece lies).  Each id lies in exactly one piece.  The last sequences are powers of two long.  ``tokenizer`` is the path of a word-based BPE vocabulary on the executors; with ``literal``, names of its special tokens in a text count as ordinary text.  Null and empty texts have the closing id alone; texts longer than a sequence fill several; repeated rows are packed as often as they occur; an empty table gives an empty result; other columns are ignored."""
     source = documents.select("doc_id", F.hash("text").alias("text_key"), "text")
     kind = f"doc_id {dict(documents.dtypes)['doc_id']}"
-    tokens = materialize(map_slices(source, lambda b: _checksums(tokenizer, length, b), f"{kind}, text_key int, tokens long, sums array<long>"), "tokens")
+    tokens = materialize(map_slices(source, lambda b: _checksums(tokenizer, literal, length, b), f"{kind}, text_key int, tokens long, sums array<long>"), "tokens")
     rest = (F.col("tokens") % length).cast("int")
     # sizes are exact up to 255 and rounded up by less than 1/128 above
     width = F.expr(f"greatest(1, shiftleft(1, greatest(0, length(bin(tokens % {length})) - 8)))")
@@ -131,7 +136,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
     cut = materialize(pieces.filter("parts > 1").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length", "doc_tokens", "sequence_id", "offset")).alias("pieces")), "cut")
     texts = source.join(cut.withColumnsRenamed({"doc_id": "id", "text_key": "key"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).dropDuplicates(["doc_id", "text_key"])
     schema = texts.select("doc_id", "pieces").schema.add("sums", ArrayType(LongType()))
-    again = map_slices(texts.select("doc_id", "text", "pieces"), lambda b: _cut_checksums(tokenizer, b), schema)
+    again = map_slices(texts.select("doc_id", "text", "pieces"), lambda b: _cut_checksums(tokenizer, literal, b), schema)
     again = again.select("doc_id", F.explode(F.arrays_zip("pieces", "sums")).alias("p")).select("doc_id", "p.pieces.*", F.col("p.sums").alias("ids_crc32"))
     parts = [x.select(*shape) for x in (in_patterns, filled, pieces.filter("parts = 1"), again)]
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])

@@ -127,12 +127,17 @@ def word_spans(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.nda
     return edge[::2], edge[1::2]
 
 
-def words(data: np.ndarray, inside: np.ndarray = DARK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and 64-bit hash of every word, in order."""
+def words(data: np.ndarray, inside: np.ndarray = DARK, parted: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and 64-bit hash of every word, in order.
+
+    ``parted`` cuts words further, between a byte of its first table and one of its second."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for at, to in chunks(data, inside):
         part = data[at:to]
         start, end = word_spans(part, inside)
+        if parted:
+            cuts = np.flatnonzero(parted[0][part[:-1]] & parted[1][part[1:]]) + 1
+            start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
         found.append((start + at, end + at, ranges_hash(part.astype(np.uint64) + np.uint64(1), start, end, _BYTE_BASE)))
     return tuple(np.concatenate(x) for x in zip(*found))
 

@@ -3,9 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerline.llm import tokens
 from ledgerline.llm.cutting import cutting_patterns
 from ledgerline.llm.packing import VOCABULARY, pack
 from ledgerline.llm.tokens import WordTokens
@@ -16,15 +18,34 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 @pytest.fixture(scope="module")
 def plain():
     t = Tokenizer.from_file(PATH)
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def ids_of(tokens, texts):
+    ids, bounds = tokens.encode(pa.array(texts, pa.string()))
+    return [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+MIXED = ["Don't it's 'tis l'eau,", "ΣΑΣ Σ. İX", "a b c\x85d é ́x", "x.,'y 3.14 (a). A.b-C É.́ K.", "naïve*** 漢字!! É.", "No <|endoftext|>. <|ENDOFTEXT|> x<|startoftext|>y"]
+
+
 def test_words_encode_like_whole_texts(plain, odd):
-    texts = [r.text or "" for r in odd.collect()] + ["Don't it's 'tis l'eau,", "ΣΑΣ Σ. İX", "a b c\x85d é ́x", "x.,'y 3.14 (a). <|endoftext|>", "naïve*** 漢字!! É."]
+    texts = [r.text for r in odd.collect()] + MIXED
     own = WordTokens(PATH)
-    for _ in range(2):
-        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == [plain(t)[:-1] for t in texts]
+    for some in (texts, texts[:-1], texts):  # with and without names of special tokens
+        assert ids_of(own, some) == [plain(t)[:-1] for t in some]
+    literal = Tokenizer.from_file(PATH)
+    literal.encode_special_tokens = True
+    assert ids_of(WordTokens(PATH, literal=True), MIXED) == [literal.encode(t, add_special_tokens=False).ids for t in MIXED]
+
+
+def test_forgotten_words_are_encoded_anew(plain, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 20)
+    own, rng = WordTokens(PATH), random.Random(1)
+    for _ in range(30):
+        texts = [" ".join(f"{rng.choice('abc')}{rng.choice('xyz')}{rng.choice('uvw')}," for _ in range(9)), "always"]
+        assert ids_of(own, texts) == [plain(t)[:-1] for t in texts]
+        assert len(own.code) <= 20
 
 
 @pytest.mark.parametrize("n", [0, 1, 60])
