@@ -8,16 +8,15 @@ language are ranked.  Frequencies are integers in billionths, so results are exa
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import materialize
-from .textbytes import map_batches
+from .textbytes import map_batches, map_slices
 
 LEAST_DOCUMENTS = 30
 #: Added to each count, so that a term that a source lacks has a frequency too.
@@ -32,14 +31,22 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MARK = "\x1f"
 
 
+def _terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    text = pc.ascii_trim(pc.replace_substring_regex(pc.ascii_lower(batch.column("text")), BETWEEN_TERMS, " "), " ")
+    terms = pc.split_pattern(text, " ")
+    size = terms.value_lengths().to_numpy(zero_copy_only=False)
+    lead = batch.column("lang").take(pa.array(np.repeat(np.arange(len(size)), size)))
+    led = pc.binary_join_element_wise(lead, terms.flatten(), MARK)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32())
+    return pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), pa.ListArray.from_arrays(offsets, led)], ["lang", "source", "terms"])
+
+
 def document_terms(documents: DataFrame) -> DataFrame:
     """``lang``, ``source`` and ``terms`` of each row; a term is led by its language.
 
-    Terms are runs of letters and other characters outside ASCII; only A-Z are lower-cased."""
+    Terms are runs of letters and other characters outside ASCII; only A-Z are lower-cased.  A text without any has one empty term."""
     rows = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.filter(F.split(text, BETWEEN_TERMS), lambda t: t != "")
-    return rows.select("lang", "source", F.transform(terms, lambda t: F.concat("lang", F.lit(MARK), t)).alias("terms"))
+    return map_slices(rows, _terms, "lang string, source string, terms array<string>")
 
 
 def source_counts(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -57,7 +64,7 @@ def source_counts(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFra
         .groupBy("lang", "source", "x.index").agg(F.sum("x.n").cast("long").alias("count"))
     )
     names = spark.createDataFrame(pa.table({"index": np.arange(len(model.vocabulary), dtype=np.int32), "term": pa.array(model.vocabulary, pa.string())}))
-    return counts.join(names, "index").select("lang", "source", F.substring_index("term", MARK, -1).alias("term"), "count")
+    return counts.join(names, "index").select("lang", "source", F.substring_index("term", MARK, -1).alias("term"), "count").filter("term <> ''")
 
 
 def frequency(count: str, total: str) -> Column:

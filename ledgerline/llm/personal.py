@@ -259,5 +259,5 @@ def document_personal_data(spark, sf_dir: str) -> DataFrame:
     found = find_personal(documents, learn_personal(documents))
     plain = F.filter("spans", lambda s: s["plain"])
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
