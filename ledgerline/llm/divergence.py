@@ -57,14 +57,15 @@ def source_counts(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFra
     # a vocabulary may not be empty, so it gets a word that is no term
     never = spark.range(least).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit(MARK)).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least), vocabSize=(1 << 31) - 1).fit(terms.union(never))
-    vector = F.unwrap_udt("vector")
+    vector, group = F.unwrap_udt("vector"), F.xxhash64("lang", "source").alias("group")
+    groups = terms.select("lang", "source", group).distinct()
     counts = (
         model.transform(terms)
-        .select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("x"))
-        .groupBy("lang", "source", "x.index").agg(F.sum("x.n").cast("long").alias("count"))
+        .select(group, F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("x"))
+        .groupBy("group", "x.index").agg(F.sum("x.n").cast("long").alias("count"))  # numbers alone, as there are many of these rows
     )
     names = spark.createDataFrame(pa.table({"index": np.arange(len(model.vocabulary), dtype=np.int32), "term": pa.array(model.vocabulary, pa.string())}))
-    return counts.join(names, "index").select("lang", "source", F.substring_index("term", MARK, -1).alias("term"), "count").filter("term <> ''")
+    return counts.join(names, "index").join(groups, "group").select("lang", "source", F.substring_index("term", MARK, -1).alias("term"), "count").filter("term <> ''")
 
 
 def frequency(count: str, total: str) -> Column:
