@@ -37,7 +37,7 @@ def _store(df: DataFrame, spark: SparkSession, source: str, name: str, partition
 
 def _list_problems(problems: DataFrame, spark: SparkSession, source: str, name: str) -> None:
     """Store what a job left out, with the reason, beside the job's table."""
-    problems.write.mode("overwrite").parquet(table_location(spark, source, name))
+    store_table(problems, table_location(spark, source, name))
 
 
 # ---------------------------------------------------------------- deliveries

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _work_folders: list[str] = []
 
@@ -50,7 +54,7 @@ def _remove_work_folders() -> None:
 
 # Layout version of the stored tables; a change of a stored table's layout
 # bumps it, so tables written by an older layout are never read back.
-STORE_VERSION = "v3"
+STORE_VERSION = "v4"
 
 
 def table_location(spark: SparkSession, source: str, name: str) -> str:
@@ -89,11 +93,86 @@ def materialize(df: DataFrame, name: str = "part") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def store_table(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+class PartTable:
+    """A stored table made of named parts, changed as a whole.
+
+    Each part is a folder that is written once and never changed.  Numbered list
+    files say which folders make up the table; the highest number counts.  A change
+    writes new folders first and then one small list file, so readers see the table
+    before or after it, also if the writer stops in between.  Folders that no list
+    names any more stay for readers that still use them; the store's retention
+    policy clears them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._lists = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_lists")
+        self._files = self._lists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _newest(self) -> int:
+        """Number of the list that counts; 0 if there is none."""
+        if not self._files.exists(self._lists):
+            return 0
+        names = [f.getPath().getName() for f in self._files.listStatus(self._lists)]
+        return max((int(n[:-5]) for n in names if n[0].isdigit()), default=0)
+
+    def parts(self) -> dict[str, str | None]:
+        """Folder of each part; None for a part without rows."""
+        newest = self._newest()
+        if not newest:
+            return {}
+        stream = self._files.open(self.spark._jvm.org.apache.hadoop.fs.Path(self._lists, f"{newest:012d}.json"))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def switch(self, parts: dict[str, str | None], after: int) -> None:
+        """Make ``parts`` the table, unless another run changed it since list number ``after``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        new, draft = path(self._lists, f"{after + 1:012d}.json"), path(self._lists, f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft)
+        try:
+            stream.write(bytearray(json.dumps(parts, sort_keys=True), "utf-8"))
+        finally:
+            stream.close()
+        if self._files.exists(new) or not self._files.rename(draft, new):
+            raise RuntimeError(f"{self.path} was changed by another run")
+
+    def put(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), alone: bool = False) -> None:
+        """Write ``df`` as the part ``name``, in place of an earlier one; ``alone``, in place of all parts."""
+        newest, folder = self._newest(), f"{self.path}/{uuid.uuid4().hex}"
+        parts = {} if alone else self.parts()
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+        self.switch(parts | {name: folder}, newest)
+
+    def put_by(self, df: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Write a part for each of ``names``: the rows whose ``column`` has that text; all change together."""
+        newest, folder, parts = self._newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
+        df.withColumn("part", F.col(column).cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        made = {f.getPath().getName() for f in self._files.listStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder))}
+        self.switch(parts | {n: f"{folder}/part={n}" if f"part={n}" in made else None for n in names}, newest)
+
+    def read(self, schema: StructType, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the table, or of the parts ``names`` alone; other parts are not listed or read."""
+        folders = [f for n, f in self.parts().items() if f and (names is None or n in names)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+
+def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a job's whole result in place of its earlier one and return what
     was stored, in the columns and types of ``df``.
 
     A date, request or workbook that the result no longer has is gone from the
-    table; a result without rows is an empty table."""
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    table; a result without rows is an empty table.  A stop leaves the earlier
+    result as it was."""
+    table = PartTable(df.sparkSession, path)
+    table.put(df, "all", partition_by, alone=True)
+    return table.read(df.schema)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """What ``store_table`` last stored at ``path``."""
+    return spark.read.parquet(*filter(None, PartTable(spark, path).parts().values()))

@@ -347,7 +347,7 @@ def test_reconciliation_export_writes_one_csv_per_request(spark, tmp_path):
 
     from builders import accounts as acc_frame
     from ledgerline.plans import jobs
-    from ledgerline.storage import table_location
+    from ledgerline.storage import stored_table, table_location
 
     feed_files, realized, daily = golden_feeds().frames(spark)
     folder = str(tmp_path / "tables")
@@ -422,7 +422,7 @@ def test_later_runs_drop_what_is_gone(spark, tmp_path):
     """A redelivery with malformed money takes its date out of the stored history and fails its requests."""
     from builders import accounts as acc_frame
     from ledgerline.plans import jobs
-    from ledgerline.storage import table_location
+    from ledgerline.storage import stored_table, table_location
 
     hdr = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
     folder = str(tmp_path / "tables")
@@ -442,8 +442,8 @@ def test_later_runs_drop_what_is_gone(spark, tmp_path):
 
     assert after(("20240102", "1"), ("20240103", "2")) == ({"2024-01-02", "2024-01-03"}, 2)
     assert after(("20240102", "1"), ("20240103", "2"), ("20240103", "(2.00)")) == ({"2024-01-02"}, 0)
-    left = spark.read.parquet(table_location(spark, folder, "realized_pl_history_left_out")).collect()
+    left = stored_table(spark, table_location(spark, folder, "realized_pl_history_left_out")).collect()
     assert [(r.business_date.isoformat(), r.reason) for r in left] == [("2024-01-03", "malformed_amount")]
     assert jobs.realized_feed_typed(spark, folder).count() == 1
-    kept = spark.read.parquet(table_location(spark, folder, "realized_feed_typed_quarantine")).collect()
+    kept = stored_table(spark, table_location(spark, folder, "realized_feed_typed_quarantine")).collect()
     assert [(r.Account, r.TodayRealizedPL) for r in kept] == [("A01", "(2.00)")]
