@@ -29,6 +29,7 @@ from ledgerline.functions.columns import amount, is_malformed, sum_amount
 from ledgerline.operators.reconcile import reconcile
 from ledgerline.operators.sizing import checked_broadcast
 from ledgerline.operators.summary import with_total
+from ledgerline.plans import ledger
 from ledgerline.sources.feeds import current_of_feed
 from ledgerline.storage import materialize
 
@@ -110,9 +111,13 @@ def feed_summary(
     by: Sequence[str] = ("business_date",),
     measures_for_check: Sequence[str] | None = None,
     catalog: DataFrame | None = None,
+    summed: bool = False,
 ) -> Summary:
     """Per-date summary of the listed accounts of one feed.
 
+    ``rows`` are the feed's lines or, if ``summed``, their stored sums per
+    delivery and account (``ledger.delivery_sums``), so that no line is read.
+
     ``by`` must start with ``business_date`` and may add delivery attributes
     such as ``entity``.  A date is left out (for every ``by`` group of that
     date) when one of ``measures_for_check`` (default: ``measures``) is in
@@ -135,14 +140,14 @@ def feed_summary(
     # date and account with map-side partial aggregation; every output below
     # (summary rows, dates left out, stored partitions) reads these
     # materialized sums
+    rows = ledger.measured(rows, measures, check) if summed else rows.select("delivery_id", key, *needed)
     per_acct = (
-        rows.select("delivery_id", key, *needed)
-        .join(acc, F.col(key) == acc["__acc"], "left_semi")
+        rows.join(acc, F.col(key) == acc["__acc"], "left_semi")
         .join(tag, "delivery_id")
         .groupBy(*by, key)
         .agg(
-            *[F.sum(amount(m)).alias(m) for m in measures],
-            F.count(F.when(bad_line(check), 1)).alias("bad_lines"),
+            *[F.sum(F.col(m) if summed else amount(m)).alias(m) for m in measures],
+            (F.sum("bad_lines") if summed else F.count(F.when(bad_line(check), 1))).alias("bad_lines"),
         )
     )
     per_acct = materialize(per_acct, "account-sums")
@@ -166,29 +171,29 @@ def current_catalog(feed_files: DataFrame) -> DataFrame:
     ).select("feed", "delivery_id", "business_date", "entity", "header")
 
 
-def realized_pl_history(feed_files, realized_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None) -> Summary:
+def realized_pl_history(feed_files, realized_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None, summed=False) -> Summary:
     """Realized P&L (3 measures) per listed account and business date, with
     a total per date."""
     return feed_summary(feed_files, realized_rows, account_list, layout.REALIZED,
-                        layout.REALIZED_MEASURES, list_name, by, catalog=catalog)
+                        layout.REALIZED_MEASURES, list_name, by, catalog=catalog, summed=summed)
 
 
-def daily_pl_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None) -> Summary:
+def daily_pl_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), catalog=None, summed=False) -> Summary:
     """Daily P&L (realized, coupon interest, total) per listed account and
     business date, with a total per date."""
     return feed_summary(feed_files, daily_rows, account_list, layout.DAILY,
-                        layout.DAILY_MEASURES, list_name, by, catalog=catalog)
+                        layout.DAILY_MEASURES, list_name, by, catalog=catalog, summed=summed)
 
 
-def daily_mtd_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",)) -> Summary:
+def daily_mtd_history(feed_files, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), summed=False) -> Summary:
     """Today and month-to-date daily P&L (8 measures) per listed account and
     business date, with a total per date."""
     return feed_summary(feed_files, daily_rows, account_list, layout.DAILY,
-                        layout.DAILY_MTD_MEASURES, list_name, by)
+                        layout.DAILY_MTD_MEASURES, list_name, by, summed=summed)
 
 
 def reconciliation_history(
-    feed_files, realized_rows, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",)
+    feed_files, realized_rows, daily_rows, account_list, list_name=DEFAULT_LIST, by=("business_date",), summed=False
 ) -> Summary:
     """Realized-versus-daily reconciliation per listed account for every
     business date that both feeds cover.
@@ -198,8 +203,8 @@ def reconciliation_history(
     """
     by = list(by)
     catalog = materialize(current_catalog(feed_files), "catalog")
-    realized = realized_pl_history(feed_files, realized_rows, account_list, list_name, by, catalog)
-    daily = daily_pl_history(feed_files, daily_rows, account_list, list_name, by, catalog)
+    realized = realized_pl_history(feed_files, realized_rows, account_list, list_name, by, catalog, summed)
+    daily = daily_pl_history(feed_files, daily_rows, account_list, list_name, by, catalog, summed)
     r_dates = catalog.where(F.col("feed") == layout.REALIZED).select("business_date").distinct()
     d_dates = catalog.where(F.col("feed") == layout.DAILY).select("business_date").distinct()
     left_out = realized.left_out.withColumn("feed", F.lit(layout.REALIZED)).unionByName(

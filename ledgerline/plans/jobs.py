@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ledgerline import layout
 from ledgerline.functions.columns import format_accounting
 from ledgerline.operators.reconcile import reconcile
-from ledgerline.plans import history, quality, runs, securities, statements, typed
+from ledgerline.plans import history, ledger, quality, runs, securities, statements, typed
 from ledgerline.sources.feeds import current_deliveries as _current_deliveries
 from ledgerline.sources.tables import Tables
 from ledgerline.sources.workbooks import scan_workbooks
-from ledgerline.storage import replace_partitions, store_table, table_location
+from ledgerline.storage import PartTable, replace_partitions, store_table, table_location
 
 SUMMARY_COLUMNS = {
     "realized": ["Account", "is_total", *layout.REALIZED_MEASURES],
@@ -159,6 +159,13 @@ def resend_restatements(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------------- histories
 
+def _sums(spark, t: Tables, feed: str) -> DataFrame:
+    """Stored sums per delivery and account of ``feed``, with new deliveries added."""
+    lines = t.realized_rows if feed == layout.REALIZED else t.daily_rows
+    table = PartTable(spark, table_location(spark, t.root, f"delivery_sums_{feed}"))
+    return ledger.delivery_sums(table, t.feed_files, lines, feed)
+
+
 def _history_store(spark, source, name, summary: history.Summary, key, measures):
     cols = ["business_date", key, "is_total", *measures]
     _list_problems(summary.left_out, spark, source, name + "_left_out")
@@ -170,7 +177,7 @@ def realized_pl_history(spark: SparkSession, source: str) -> DataFrame:
     """Realized P&L per listed account and business date with totals, stored
     partitioned by business date."""
     t = Tables(spark, source)
-    s = history.realized_pl_history(t.feed_files, t.realized_rows, t.account_list)
+    s = history.realized_pl_history(t.feed_files, _sums(spark, t, layout.REALIZED), t.account_list, summed=True)
     return _history_store(spark, source, "realized_pl_history", s, layout.REALIZED_KEY, layout.REALIZED_MEASURES)
 
 
@@ -178,7 +185,7 @@ def daily_pl_history(spark: SparkSession, source: str) -> DataFrame:
     """Daily P&L per listed account and business date with totals, stored
     partitioned by business date."""
     t = Tables(spark, source)
-    s = history.daily_pl_history(t.feed_files, t.daily_rows, t.account_list)
+    s = history.daily_pl_history(t.feed_files, _sums(spark, t, layout.DAILY), t.account_list, summed=True)
     return _history_store(spark, source, "daily_pl_history", s, layout.DAILY_KEY, layout.DAILY_MEASURES)
 
 
@@ -186,13 +193,32 @@ def daily_mtd_history(spark: SparkSession, source: str) -> DataFrame:
     """Today and month-to-date daily P&L per listed account and business
     date with totals, stored partitioned by business date."""
     t = Tables(spark, source)
-    s = history.daily_mtd_history(t.feed_files, t.daily_rows, t.account_list)
+    s = history.daily_mtd_history(t.feed_files, _sums(spark, t, layout.DAILY), t.account_list, summed=True)
     return _history_store(spark, source, "daily_mtd_history", s, layout.DAILY_KEY, layout.DAILY_MTD_MEASURES)
 
 
+def book_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of the books, file by file, with the time it held."""
+    t = Tables(spark, source)
+    out = ledger.book_versions(t.feed_files, {feed: _sums(spark, t, feed) for feed in layout.FEEDS})
+    return store_table(out, table_location(spark, source, "book_versions"))
+
+
+def month_end_close(spark: SparkSession, source: str) -> DataFrame:
+    """Realized P&L per listed account and month as known at its close, with
+    later corrections as adjustments, stored partitioned by month."""
+    t = Tables(spark, source)
+    accounts = history.listed_accounts(t.account_list, history.DEFAULT_LIST)
+    out, malformed = ledger.month_end_close(t.feed_files, _sums(spark, t, layout.REALIZED), accounts)
+    _list_problems(malformed, spark, source, "month_end_close_malformed")
+    columns = ["month", "Account", "is_total", *[c for m in layout.REALIZED_MEASURES for c in (m, f"Adjustment_{m}")]]
+    return _store(out, spark, source, "month_end_close", ["month"], columns).orderBy("month", "is_total", "Account")
+
+
 def _reconciliation(spark, source, by=("business_date",)):
     t = Tables(spark, source)
-    return history.reconciliation_history(t.feed_files, t.realized_rows, t.daily_rows, t.account_list, by=by)
+    return history.reconciliation_history(
+        t.feed_files, _sums(spark, t, layout.REALIZED), _sums(spark, t, layout.DAILY), t.account_list, by=by, summed=True)
 
 
 def reconciliation_history(spark: SparkSession, source: str) -> DataFrame:
@@ -215,7 +241,7 @@ def entity_realized_summary(spark: SparkSession, source: str) -> DataFrame:
     """Realized P&L per listed account, business date and entity with a
     total per date and entity."""
     t = Tables(spark, source)
-    s = history.realized_pl_history(t.feed_files, t.realized_rows, t.account_list, by=("business_date", "entity"))
+    s = history.realized_pl_history(t.feed_files, _sums(spark, t, layout.REALIZED), t.account_list, summed=True, by=("business_date", "entity"))
     return s.rows.select("business_date", "entity", "Account", "is_total", *layout.REALIZED_MEASURES).orderBy(
         "business_date", "entity", "is_total", "Account")
 
@@ -230,7 +256,7 @@ def currency_daily_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def _realized_rows_history(spark, source) -> DataFrame:
     t = Tables(spark, source)
-    return history.realized_pl_history(t.feed_files, t.realized_rows, t.account_list).rows
+    return history.realized_pl_history(t.feed_files, _sums(spark, t, layout.REALIZED), t.account_list, summed=True).rows
 
 
 def realized_pl_by_month(spark: SparkSession, source: str) -> DataFrame:
@@ -428,7 +454,7 @@ def mtd_rollforward_check(spark: SparkSession, source: str) -> DataFrame:
     """Reported month-to-date P&L against the running sum of the daily
     figures, per listed account and business date."""
     t = Tables(spark, source)
-    h = history.daily_mtd_history(t.feed_files, t.daily_rows, t.account_list)
+    h = history.daily_mtd_history(t.feed_files, _sums(spark, t, layout.DAILY), t.account_list, summed=True)
     return history.mtd_rollforward_check(h.rows, h.left_out).orderBy("business_date", "AccountNumber")
 
 

@@ -109,7 +109,7 @@ class PartTable:
         self._lists = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_lists")
         self._files = self._lists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _newest(self) -> int:
+    def newest(self) -> int:
         """Number of the list that counts; 0 if there is none."""
         if not self._files.exists(self._lists):
             return 0
@@ -118,7 +118,7 @@ class PartTable:
 
     def parts(self) -> dict[str, str | None]:
         """Folder of each part; None for a part without rows."""
-        newest = self._newest()
+        newest = self.newest()
         if not newest:
             return {}
         stream = self._files.open(self.spark._jvm.org.apache.hadoop.fs.Path(self._lists, f"{newest:012d}.json"))
@@ -141,14 +141,14 @@ class PartTable:
 
     def put(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), alone: bool = False) -> None:
         """Write ``df`` as the part ``name``, in place of an earlier one; ``alone``, in place of all parts."""
-        newest, folder = self._newest(), f"{self.path}/{uuid.uuid4().hex}"
+        newest, folder = self.newest(), f"{self.path}/{uuid.uuid4().hex}"
         parts = {} if alone else self.parts()
         df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
         self.switch(parts | {name: folder}, newest)
 
     def put_by(self, df: DataFrame, column: str, names: Sequence[str]) -> None:
         """Write a part for each of ``names``: the rows whose ``column`` has that text; all change together."""
-        newest, folder, parts = self._newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
+        newest, folder, parts = self.newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
         df.withColumn("part", F.col(column).cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         made = {f.getPath().getName() for f in self._files.listStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder))}
         self.switch(parts | {n: f"{folder}/part={n}" if f"part={n}" in made else None for n in names}, newest)
