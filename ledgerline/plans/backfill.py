@@ -1,12 +1,11 @@
 """Restartable backfill of the reconciliation history.
 
-The history is written date batch by date batch into a table partitioned by
-business date.  Each batch replaces its dates' partitions (Spark's commit
-protocol makes a partition visible only once its files are complete), and
-only then is the batch recorded in a completion log next to the table.  A
-run that stops anywhere leaves at most one batch written but unrecorded; the
-next run redoes it, replacing the same partitions, so the table ends up
-exactly as one complete run.  A finished backfill has nothing left to do.
+The lines of both feeds are summed per delivery and account first, into tables
+with a part per month (``ledger.delivery_sums``); no batch of dates reads a line
+again.  Each batch then writes its dates and switches them into the table together,
+so a date is there whole or not at all, and the table itself says which dates are
+complete.  A run that stops anywhere leaves the table as the last batch made it; the
+next run goes on from there, and a finished backfill has nothing left to do.
 """
 
 from __future__ import annotations
@@ -16,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import layout
-from ledgerline.plans import history
+from ledgerline.plans import history, ledger
 from ledgerline.sources.feeds import current_deliveries, deliveries
-from ledgerline.storage import replace_partitions
+from ledgerline.storage import PartTable
 
-LOG_SCHEMA = T.StructType([T.StructField("business_date", T.DateType())])
+def history_schema() -> T.StructType:
+    """Columns of the backfilled table."""
+    fields = {"business_date": T.DateType(), "Account": T.StringType(), "is_total": T.BooleanType()}
+    fields |= {f"{side}_{m}": T.DecimalType(38, 6) for m in layout.COMPARED_MEASURES for side in (*layout.FEEDS, "Difference")}
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
 def candidate_dates(feed_files: DataFrame) -> DataFrame:
@@ -31,15 +34,6 @@ def candidate_dates(feed_files: DataFrame) -> DataFrame:
     return r.join(d, "business_date")
 
 
-def completed_dates(spark, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{table}/_completed")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)
-
-
 def backfill_reconciliation(
     feed_files: DataFrame,
     realized_rows: DataFrame,
@@ -49,27 +43,32 @@ def backfill_reconciliation(
     dates_per_batch: int = 10,
     max_batches: int | None = None,
 ) -> int:
-    """Write the reconciliation history into ``<table>/data`` for every
-    candidate date not yet recorded in ``<table>/_completed``; returns the
-    number of batches written.  ``max_batches`` bounds the work of one call
-    (the rest is left for the next call)."""
+    """Write the reconciliation history into the stored table ``<table>/data``
+    for every candidate date that it lacks; returns the number of batches
+    written.  ``max_batches`` bounds the work of one call (the rest is left for
+    the next call)."""
     spark = feed_files.sparkSession
-    todo = candidate_dates(feed_files).join(completed_dates(spark, table), "business_date", "left_anti")
+    stored = PartTable(spark, f"{table}/data")
+    done = stored.parts()
     # the open dates are few (one per business day) and drive the loop
-    days = sorted(r[0] for r in todo.collect())
+    days = sorted(r[0] for r in candidate_dates(feed_files).collect() if r[0].isoformat() not in done)
     batches = [days[i : i + dates_per_batch] for i in range(0, len(days), dates_per_batch)]
     if max_batches is not None:
         batches = batches[:max_batches]
+    sums = {feed: PartTable(spark, f"{table}/sums-{feed}") for feed in layout.FEEDS}
+    if batches:
+        for feed, rows in ((layout.REALIZED, realized_rows), (layout.DAILY, daily_rows)):
+            ledger.delivery_sums(sums[feed], feed_files, rows, feed)
     d = deliveries(feed_files)
     for chunk in batches:
         scope = d.where(F.col("business_date").isin(chunk)).select(*feed_files.columns)
-        s = history.reconciliation_history(scope, realized_rows, daily_rows, account_list)
-        replace_partitions(s.rows, f"{table}/data", ["business_date"])
-        log = spark.createDataFrame([(x,) for x in chunk], LOG_SCHEMA)
-        log.write.mode("overwrite").parquet(f"{table}/_completed/batch={chunk[0].isoformat()}")
+        months = sorted({ledger.month_name(day) for day in chunk})
+        realized, daily = (sums[feed].read(ledger.sums_schema(feed), months).where(F.col("business_date").isin(chunk)) for feed in layout.FEEDS)
+        s = history.reconciliation_history(scope, realized, daily, account_list, summed=True)
+        stored.put_by(s.rows.select(*history_schema().names), "business_date", [day.isoformat() for day in chunk])
     return len(batches)
 
 
 def backfilled(spark, table: str) -> DataFrame:
     """The backfilled history rows."""
-    return spark.read.parquet(f"{table}/data")
+    return PartTable(spark, f"{table}/data").read(history_schema())

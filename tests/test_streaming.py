@@ -4,12 +4,16 @@ equal to the batch jobs."""
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from builders import FEED_FILES, Feeds, accounts, rows_schema
 from support import canon_rows
 from ledgerline import layout
 from ledgerline.plans import history
 from ledgerline.plans.backfill import backfill_reconciliation, backfilled
 from ledgerline.plans.typed import typed_feed
+from ledgerline.storage import PartTable
 from ledgerline.streaming.feeds import realized_feed_stream, reconciliation_stream
 
 HDR = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
@@ -89,13 +93,20 @@ def test_reconciliation_stream_matches_history(spark):
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
-def test_backfill_restart_equals_one_run(spark):
+def test_backfill_restart_equals_one_run(spark, monkeypatch):
     f = feeds()
     ff, rl, dl = f.frames(spark)
     acc = accounts(spark, ["A01", "A02"])
     table = tempfile.mkdtemp(prefix="backfill-") + "/recon"
     assert backfill_reconciliation(ff, rl, dl, acc, table, dates_per_batch=1, max_batches=1) == 1
-    assert backfill_reconciliation(ff, rl, dl, acc, table, dates_per_batch=1) == 1
+    # the first call has summed all lines; a later one, also after a stop, reads none
+    gone = rl.withColumn("delivery_id", F.raise_error(F.lit("a line was read")).cast("long"))
+    with monkeypatch.context() as m:
+        m.setattr(PartTable, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            backfill_reconciliation(ff, gone, dl, acc, table, dates_per_batch=1)
+    assert {r.business_date.day for r in backfilled(spark, table).collect()} == {4}
+    assert backfill_reconciliation(ff, gone, dl, acc, table, dates_per_batch=1) == 1
     assert backfill_reconciliation(ff, rl, dl, acc, table, dates_per_batch=1) == 0
     want = history.reconciliation_history(ff, rl, dl, acc).rows
     got = backfilled(spark, table).select(*want.columns)
