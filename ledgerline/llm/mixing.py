@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import checked_broadcast
+from ..storage import materialize
+
 SEED = 11
 #: Exponent of the size of a source in its default weight: 1 keeps the sizes, 0 makes all sources equal.
 TEMPER = 0.7
@@ -55,7 +58,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, column: str = "source"
     total = rates.agg(F.sum("size").alias("sizes"), F.sum("weight").alias("weights"))
     rates = rates.crossJoin(F.broadcast(total)).select("key", (F.lit(growth) * F.col("sizes") * F.col("weight") / F.col("weights") / F.col("size")).alias("rate"))  # one row of totals
     kind = rates.schema["key"].dataType.simpleString()
-    counts = rates.mapInPandas(_inverted, f"key {kind}, least long, chances array<double>")
+    # a row per source; written first, so that its size is known and the join need not shuffle the texts
+    counts = checked_broadcast(materialize(rates.mapInPandas(_inverted, f"key {kind}, least long, chances array<double>"), "counts"))
 
     point = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) + 0.5) / F.lit(float(1 << 53))
     rows = documents.select(F.struct("*").alias("row"))

@@ -115,9 +115,11 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     requests = records.filter("type = 'request'").select(F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "http").alias("request")).dropDuplicates(["record_id"])
     page_id = _field("fields", "page_id").cast("long")
     metadata = records.filter("type = 'metadata'").withColumn("fields", F.decode("block", "UTF-8")).select(F.col("concurrent_to").alias("record_id"), page_id.alias("page_id"), F.struct(F.col("record_id").alias("id"), "fields").alias("metadata")).dropDuplicates(["record_id"])
-    held = metadata.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("refers_to_page"))
+    held = metadata.select(F.col("record_id").alias("held"), F.col("page_id").alias("refers_to_page"))
+    # most captures refer to none; a key of their own, which nothing matches, deals them out evenly
+    target = F.coalesce("refers_to", F.concat(F.lit("none "), "record_id"))
     return (
-        answers.join(requests, "record_id", "left").join(metadata, "record_id", "left").join(held, "refers_to", "left")
+        answers.join(requests, "record_id", "left").join(metadata, "record_id", "left").join(held, target == F.col("held"), "left")
         .select("page_id", "request", F.struct("record_id", "type", "url", "payload", "payload_bytes", "payload_digest", F.col("refers_to_page").alias("refers_to")).alias("response"), "metadata")
     )
 
