@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,18 @@ from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerline.storage import materialize
 
 
-ROW = "row_number_in_stage"
+ROW = "row_in_stage"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, as ids can be null or repeated; written, so that the numbers stay."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a key of its own for each row, as ids can be null or repeated: the file it lies in and its place there.
+
+    A table that isn't read from files is written first."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(ROW, place)
+    except AnalysisException:
+        return materialize(docs, "numbered").withColumn(ROW, place)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
