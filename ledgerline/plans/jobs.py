@@ -16,9 +16,10 @@ from ledgerline.functions.columns import format_accounting
 from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans import history, ledger, quality, runs, securities, statements, typed
 from ledgerline.sources.feeds import current_deliveries as _current_deliveries
+from ledgerline.sources.feeds import current_of_feed, rows_of_current
 from ledgerline.sources.tables import Tables
 from ledgerline.sources.workbooks import scan_workbooks
-from ledgerline.storage import PartTable, replace_partitions, store_table, table_location
+from ledgerline.storage import PartTable, store_table, table_location
 
 SUMMARY_COLUMNS = {
     "realized": ["Account", "is_total", *layout.REALIZED_MEASURES],
@@ -46,36 +47,22 @@ CURRENT_COLUMNS = ["path", "entity", "feed", "business_date", "delivery_id", "re
 
 
 def current_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Latest delivery per feed path, upserted into a stored table keyed by
-    path and partitioned by business month.
+    """Latest delivery per feed path, upserted into a stored table with a
+    part for each business month.
 
     Only the months whose content changed since the stored version are
-    rewritten (dynamic partition overwrite), so a rerun after new deliveries
-    updates rows in place and a path keeps exactly one row.
+    rewritten, and all of them change together, so a rerun after new
+    deliveries updates rows in place and a path keeps exactly one row.
     """
-    t = Tables(spark, source)
-    month = F.trunc("business_date", "month")
-    fresh = _current_deliveries(t.feed_files).select(*CURRENT_COLUMNS).withColumn("business_month", month)
-    types = dict(fresh.dtypes)
-    path = table_location(spark, source, "current_deliveries")
-    try:
-        stored = spark.read.parquet(path).select(*[F.col(c).cast(types[c]).alias(c) for c in CURRENT_COLUMNS])
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        stored = None
-    if stored is None:
-        replace_partitions(fresh, path, ["business_month"])
-    else:
-        changed = fresh.join(stored, ["path", "delivery_id", "deliveries"], "left_anti").select("business_month").distinct()
-        # the changed months are few (at most one per new delivery)
-        months = [r[0] for r in changed.collect()]
-        if months:
-            hit = F.col("business_month").isin([m for m in months if m is not None])
-            if None in months:
-                hit = hit | F.col("business_month").isNull()
-            replace_partitions(fresh.where(hit), path, ["business_month"])
-    return spark.read.parquet(path).select(*[F.col(c).cast(types[c]).alias(c) for c in CURRENT_COLUMNS])
+    month = F.coalesce(F.date_format("business_date", "yyyy-MM"), F.lit("undated"))
+    fresh = _current_deliveries(Tables(spark, source).feed_files).select(*CURRENT_COLUMNS)
+    table = PartTable(spark, table_location(spark, source, "current_deliveries"))
+    changed = fresh.join(table.read(fresh.schema), ["path", "delivery_id", "deliveries"], "left_anti")
+    # the changed months are few (at most one per new delivery)
+    months = [r[0] for r in changed.select(month).distinct().collect()]
+    if months:
+        table.put_by(fresh.withColumn("month", month).where(F.col("month").isin(months)), "month", months)
+    return table.read(fresh.schema)
 
 
 # ------------------------------------------------------------- typed feeds
@@ -83,10 +70,9 @@ def current_deliveries(spark: SparkSession, source: str) -> DataFrame:
 def _typed(spark, source, feed):
     t = Tables(spark, source)
     rows = t.realized_rows if feed == layout.REALIZED else t.daily_rows
-    df = typed.typed_feed(t.feed_files, rows, feed)
     name = "realized_feed_typed" if feed == layout.REALIZED else "daily_feed_typed"
-    _list_problems(typed.quarantined_rows(t.feed_files, rows, feed), spark, source, name + "_quarantine")
-    return _store(df, spark, source, name, ["business_date"], typed.typed_columns(feed))
+    lines = rows_of_current(rows, current_of_feed(t.feed_files, feed))
+    return typed.store_typed_rows(lines, feed, *(table_location(spark, source, name + end) for end in ("", "_quarantine")))
 
 
 def realized_feed_typed(spark: SparkSession, source: str) -> DataFrame:

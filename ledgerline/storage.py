@@ -12,8 +12,10 @@ from __future__ import annotations
 import atexit
 import hashlib
 import json
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _work_folders: list[str] = []
+_block = threading.local()
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -32,12 +35,29 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new path for files that only this run reads; what is there is removed when the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or tables_root(spark)
     path = f"{root.rstrip('/')}/ledgerline-work/{name}-{uuid.uuid4().hex[:12]}"
+    if getattr(_block, "folders", None) is not None:
+        _block.folders.append(path)
+        return path
     if not _work_folders:
         atexit.register(_remove_work_folders)
     _work_folders.append(path)
     return path
 
 
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work files that this thread makes in the block when it ends.
+
+    For jobs that go on for long, such as each batch of a stream."""
+    outer, _block.folders = getattr(_block, "folders", None), []
+    try:
+        yield
+    finally:
+        for path in _block.folders:
+            remove_folder(spark, path)
+        _block.folders = outer
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made, in whatever store it lies."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,7 +74,7 @@ def _remove_work_folders() -> None:
 
 # Layout version of the stored tables; a change of a stored table's layout
 # bumps it, so tables written by an older layout are never read back.
-STORE_VERSION = "v4"
+STORE_VERSION = "v5"
 
 
 def table_location(spark: SparkSession, source: str, name: str) -> str:
@@ -108,6 +128,7 @@ class PartTable:
         self.path = path.rstrip("/")
         self._lists = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_lists")
         self._files = self._lists.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: set[str | None] = set()
 
     def newest(self) -> int:
         """Number of the list that counts; 0 if there is none."""
@@ -146,6 +167,21 @@ class PartTable:
         df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
         self.switch(parts | {name: folder}, newest)
 
+    def put_sorted(self, df: DataFrame, name: str, column: str, instead_of: Sequence[str] = ()) -> None:
+        """Write ``df`` as the part ``name``, in place of the parts ``instead_of`` too.
+
+        Rows lie in the order of ``column``, so that a filter on it skips most of a file.  Of the
+        parts and the list that go, those that this object wrote are removed: for tables without other readers."""
+        newest, folder, parts = self.newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
+        df.hint("rebalance", column).sortWithinPartitions(column).write.parquet(folder)
+        gone = {parts.pop(n, None) for n in (*instead_of, name)}
+        self.switch(parts | {name: folder}, newest)
+        superseded = f"{self.path}/_lists/{newest:012d}.json"
+        gone = (gone | {superseded}) & self._written
+        for old in gone:
+            remove_folder(self.spark, old)
+        self._written = self._written - gone | {folder, f"{self.path}/_lists/{newest + 1:012d}.json"}
+
     def put_by(self, df: DataFrame, column: str, names: Sequence[str]) -> None:
         """Write a part for each of ``names``: the rows whose ``column`` has that text; all change together."""
         newest, folder, parts = self.newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
@@ -173,6 +209,21 @@ def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return table.read(df.schema)
 
 
+def store_apart(df: DataFrame, flag: str, path: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Store the rows whose ``flag`` is false as ``store_table`` does; return them and the rows where it is true.
+
+    One pass over ``df`` writes both; the second kind lies beside the table and is not part of it."""
+    table = PartTable(df.sparkSession, path)
+    newest, folder = table.newest(), f"{table.path}/{uuid.uuid4().hex}"
+    df.hint("rebalance", flag, *partition_by).write.partitionBy(flag, *partition_by).parquet(folder)
+    made = {f.getPath().getName() for f in table._files.listStatus(df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder))}
+    table.switch({"all": f"{folder}/{flag}=false" if f"{flag}=false" in made else None}, newest)
+    schema = df.drop(flag).schema
+    if f"{flag}=true" not in made:
+        return table.read(schema), df.sparkSession.createDataFrame([], schema)
+    return table.read(schema), df.sparkSession.read.schema(schema).parquet(f"{folder}/{flag}=true").select(*schema.names)
+
+
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
     """What ``store_table`` last stored at ``path``."""
     return spark.read.parquet(*filter(None, PartTable(spark, path).parts().values()))

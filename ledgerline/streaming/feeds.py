@@ -4,21 +4,23 @@ Deliveries (catalog rows) and their data lines arrive as separate file
 streams, in any order.  One micro-batch query reads the union of the streams
 and, in ``foreachBatch``:
 
-1. stages the batch's catalog rows and data lines under a folder keyed by
-   the batch id (overwritten, so a batch replayed after a restart replaces
-   its own earlier attempt instead of adding to it);
+1. stages the batch's catalog rows and data lines as a part named by the
+   batch id (a batch replayed after a restart replaces its own earlier attempt
+   instead of adding to it); parts of earlier batches are merged as they add
+   up, so a batch never lists more than a few;
 2. finds the business dates the batch touches: dates of the paths of its
    deliveries, and of the deliveries of its lines that the staged catalog
    already knows (lines whose delivery is not known yet wait in staging and
    are picked up when it arrives);
 3. recomputes those dates with the batch jobs of the library from the
    staged catalog and the staged lines of those dates' current deliveries
-   (lines are staged partitioned by delivery, so a batch reads only those),
-   and replaces just their partitions in the stored table.
+   (lines are staged in the order of their delivery, so a batch skips most
+   others), and switches them into the stored table together.
 
 The stored table therefore always equals the batch job over the input seen
 so far, and the query's checkpoint makes a stop and restart resume without
-losing or double counting anything.
+losing or double counting anything.  Table and checkpoint belong together: a
+new checkpoint needs a new table.
 """
 
 from __future__ import annotations
@@ -30,45 +32,51 @@ from pyspark.sql import types as T
 from ledgerline import layout
 from ledgerline.plans import history, typed
 from ledgerline.sources.feeds import deliveries
-from ledgerline.storage import materialize, replace_partitions
+from ledgerline.storage import PartTable, short_lived_work
 
 KIND = "__kind"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+#: Parts of one size that staging merges into one.
+MERGE = 8
 
 
-def _staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Everything staged under ``path`` (all batches), or an empty frame.
-    Lines are staged partitioned by ``delivery_id``, so joining them with the
-    deliveries of the touched dates reads only those folders."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+class Staging:
+    """Rows that a stream has received so far, in few parts.
 
+    A batch adds one part.  Eight parts of one size are merged into one of the
+    next, so a row is written again only once for each power of eight batches,
+    and the number of parts grows with the logarithm of that of batches."""
 
-def _stage(df: DataFrame, path: str, epoch: int, by: str | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if by:
-        w = w.partitionBy(by)
-    w.parquet(f"{path}/batch={epoch}")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.table = PartTable(spark, path)
+        self.schema = schema
+
+    def add(self, rows: DataFrame, epoch: int) -> None:
+        """Stage the rows of batch ``epoch``, in place of an earlier attempt at it."""
+        level, full = 0, self._finished(0, epoch)
+        while len(full) >= MERGE:
+            merged = f"{level + 1}-{max(int(n.split('-')[1]) for n in full)}"
+            self.table.put_sorted(self.table.read(self.schema, full), merged, "delivery_id", instead_of=full)
+            level, full = level + 1, self._finished(level + 1, epoch)
+        self.table.put_sorted(rows.select(*self.schema.names), f"0-{epoch}", "delivery_id")
+
+    def _finished(self, level: int, epoch: int) -> list[str]:
+        """Parts of one size whose batches all came before ``epoch`` and so won't be replayed."""
+        return [n for n in self.table.parts() if n.startswith(f"{level}-") and int(n.split("-")[1]) < epoch]
+
+    def rows(self) -> DataFrame:
+        return self.table.read(self.schema)
+
+    def lines_of(self, catalog: DataFrame) -> DataFrame:
+        """The rows whose ``delivery_id`` lies in the range of those in ``catalog``."""
+        low, high = catalog.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        return self.rows().where(F.col("delivery_id").between(low, high))
 
 
 def _replace_dates(out: DataFrame, table: str, dates: list) -> None:
-    """Replace the partitions of ``dates`` in ``table`` with the rows of
-    ``out``; a date without rows gets an empty partition."""
-    spark = out.sparkSession
-    out = materialize(out, "dates")
-    replace_partitions(out, table, ["business_date"])
-    have = {r[0] for r in out.select("business_date").distinct().collect()}
-    empty = spark.createDataFrame([], out.drop("business_date").schema)
-    for d in dates:
-        if d not in have and _exists(spark, f"{table}/business_date={d.isoformat()}"):
-            empty.write.mode("overwrite").parquet(f"{table}/business_date={d.isoformat()}")
+    """Put the rows of ``out`` in place of those of ``dates`` in ``table``, all at once."""
+    PartTable(out.sparkSession, table).put_by(out, "business_date", [d.isoformat() for d in dates])
 
 
 def _envelope(catalog: DataFrame, rows: dict[str, DataFrame]) -> DataFrame:
@@ -94,12 +102,21 @@ def _by_dates(catalog_all: DataFrame, dates: list) -> DataFrame:
     return d.where(F.col("business_date").isin(dates)).select(*catalog_all.columns)
 
 
-def _run(stream: DataFrame, process, checkpoint: str, max_files: int | None):
-    q = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True)
-    handle = q.start()
-    handle.awaitTermination()
-    return handle
+def _run(stream: DataFrame, staged: dict[str, Staging], update, checkpoint: str) -> None:
+    """Stage each batch by kind, then let ``update`` bring the stored table up to date."""
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            with short_lived_work(batch.sparkSession):
+                for kind, staging in staged.items():
+                    staging.add(batch.where(F.col(KIND) == kind), epoch)
+                update(batch)
+        finally:
+            batch.unpersist()
+
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
 def _read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -120,33 +137,26 @@ def realized_feed_stream(
     max_files_per_batch: int | None = None,
 ) -> None:
     """Ingest RealizedPL deliveries and lines arriving as Parquet files in
-    two folders into the typed table ``table`` (partitioned by business
-    date), processing all files available now.  Lines with malformed amounts
+    two folders into the stored table ``table`` (``storage.stored_table`` reads it; one part a
+    business date), processing all files available now.  Lines with malformed amounts
     go as they are to ``<table>__quarantine``, by business date too.
     ``checkpoint`` holds the query's progress; staging lives next to the table."""
-    staging = f"{table}__staging"
-    cat_dir, rows_dir = f"{staging}/catalog", f"{staging}/rows"
+    catalog = Staging(spark, f"{table}__staging/catalog", catalog_schema)
+    lines = Staging(spark, f"{table}__staging/rows", rows_schema)
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        _stage(batch.where(F.col(KIND) == "delivery").select(*catalog_schema.names), cat_dir, epoch)
-        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*rows_schema.names), rows_dir, epoch, "delivery_id")
-        catalog_all = _staged(spark, cat_dir, catalog_schema)
-        dates = _touched_dates(batch, catalog_all)
-        batch.unpersist()
-        if not dates:
-            return
-        scope = _by_dates(catalog_all, dates)
-        rows = _staged(spark, rows_dir, rows_schema)
-        _replace_dates(typed.quarantined_rows(scope, rows, layout.REALIZED), f"{table}__quarantine", dates)
-        out = typed.typed_feed(scope, rows, layout.REALIZED)
-        _replace_dates(out, table, dates)
+    def update(batch: DataFrame) -> None:
+        dates = _touched_dates(batch, catalog.rows())
+        if dates:
+            scope = _by_dates(catalog.rows(), dates)
+            rows = lines.lines_of(scope)
+            _replace_dates(typed.quarantined_rows(scope, rows, layout.REALIZED), f"{table}__quarantine", dates)
+            _replace_dates(typed.typed_feed(scope, rows, layout.REALIZED), table, dates)
 
     stream = _envelope(
         _read_stream(spark, catalog_folder, catalog_schema, max_files_per_batch),
         {layout.REALIZED: _read_stream(spark, rows_folder, rows_schema, max_files_per_batch)},
     )
-    _run(stream, process, checkpoint, max_files_per_batch)
+    _run(stream, {"delivery": catalog, layout.REALIZED: lines}, update, checkpoint)
 
 
 def reconciliation_stream(
@@ -162,32 +172,21 @@ def reconciliation_stream(
     daily_schema: T.StructType,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Keep the reconciliation table ``table`` (partitioned by business
-    date) up to date as deliveries and lines of both feeds arrive; each
+    """Keep the stored table ``table`` (``storage.stored_table`` reads it; one part a
+    business date) up to date as deliveries and lines of both feeds arrive; each
     touched date is recomputed from all input staged so far, so a late or
     corrected file revises its date and a superseded delivery's effect
     disappears."""
-    staging = f"{table}__staging"
-    cat_dir, r_dir, d_dir = f"{staging}/catalog", f"{staging}/realized", f"{staging}/daily"
+    catalog = Staging(spark, f"{table}__staging/catalog", catalog_schema)
+    realized = Staging(spark, f"{table}__staging/realized", realized_schema)
+    daily = Staging(spark, f"{table}__staging/daily", daily_schema)
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        _stage(batch.where(F.col(KIND) == "delivery").select(*catalog_schema.names), cat_dir, epoch)
-        _stage(batch.where(F.col(KIND) == layout.REALIZED).select(*realized_schema.names), r_dir, epoch, "delivery_id")
-        _stage(batch.where(F.col(KIND) == layout.DAILY).select(*daily_schema.names), d_dir, epoch, "delivery_id")
-        catalog_all = _staged(spark, cat_dir, catalog_schema)
-        dates = _touched_dates(batch, catalog_all)
-        batch.unpersist()
-        if not dates:
-            return
-        scope = _by_dates(catalog_all, dates)
-        s = history.reconciliation_history(
-            scope,
-            _staged(spark, r_dir, realized_schema),
-            _staged(spark, d_dir, daily_schema),
-            account_list,
-        )
-        _replace_dates(s.rows, table, dates)
+    def update(batch: DataFrame) -> None:
+        dates = _touched_dates(batch, catalog.rows())
+        if dates:
+            scope = _by_dates(catalog.rows(), dates)
+            s = history.reconciliation_history(scope, realized.lines_of(scope), daily.lines_of(scope), account_list)
+            _replace_dates(s.rows, table, dates)
 
     stream = _envelope(
         _read_stream(spark, catalog_folder, catalog_schema, max_files_per_batch),
@@ -196,4 +195,4 @@ def reconciliation_stream(
             layout.DAILY: _read_stream(spark, daily_folder, daily_schema, max_files_per_batch),
         },
     )
-    _run(stream, process, checkpoint, max_files_per_batch)
+    _run(stream, {"delivery": catalog, layout.REALIZED: realized, layout.DAILY: daily}, update, checkpoint)

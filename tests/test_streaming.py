@@ -2,10 +2,12 @@
 equal to the batch jobs."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from builders import FEED_FILES, Feeds, accounts, rows_schema
 from support import canon_rows
@@ -13,8 +15,8 @@ from ledgerline import layout
 from ledgerline.plans import history
 from ledgerline.plans.backfill import backfill_reconciliation, backfilled
 from ledgerline.plans.typed import typed_feed
-from ledgerline.storage import PartTable
-from ledgerline.streaming.feeds import realized_feed_stream, reconciliation_stream
+from ledgerline.storage import PartTable, stored_table
+from ledgerline.streaming.feeds import Staging, realized_feed_stream, reconciliation_stream
 
 HDR = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
 DHDR = ["AccountNumber", "TodayRealizedPL", "TodayCouponInterest", "TodayTotalPL"]
@@ -52,7 +54,7 @@ def test_realized_stream_restart_and_supersede(spark):
     run()
     ff, rl, _ = f.frames(spark)
     want = typed_feed(ff.where("delivery_id IN (1, 2, 3)"), rl, layout.REALIZED)
-    got = spark.read.parquet(table).select(*want.columns)
+    got = stored_table(spark, table).select(*want.columns)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
@@ -70,7 +72,7 @@ def test_realized_stream_quarantines_malformed_lines(spark):
         land(spark, cat, [x for x in f.files if x[0] in ids], FEED_FILES)
         land(spark, lines, [r for r in f.lines[layout.REALIZED] if r[0] in ids], rs)
         realized_feed_stream(spark, cat, lines, table, f"{base}/ckpt", FEED_FILES, rs)
-        seen.append(sorted((r.delivery_id, r.TodayRealizedPL) for r in spark.read.parquet(f"{table}__quarantine").collect()))
+        seen.append(sorted((r.delivery_id, r.TodayRealizedPL) for r in stored_table(spark, f"{table}__quarantine").collect()))
     assert seen == [[(1, "(1.00)"), (2, "(2.00)")], [(2, "(2.00)")]]
 
 
@@ -89,7 +91,7 @@ def test_reconciliation_stream_matches_history(spark):
         run()
     ff, rl, dl = f.frames(spark)
     want = history.reconciliation_history(ff, rl, dl, acc).rows
-    got = spark.read.parquet(f"{base}/table").select(*want.columns)
+    got = stored_table(spark, f"{base}/table").select(*want.columns)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
@@ -129,3 +131,37 @@ def test_catalog_upsert_updates_in_place(spark):
     assert sorted(after) == sorted([(p1, 2, 2), ("inbound/EAA/2024/EAA_RealizedPL_20240105.csv", 3, 1),
                                     ("inbound/EAA/2024/EAA_DailyPL_20240104.csv", 4, 1),
                                     ("inbound/EAA/2024/EAA_DailyPL_20240105.csv", 5, 1)])
+
+
+def test_staging_keeps_few_parts(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.streaming.feeds.MERGE", 3)
+    schema = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("n", T.LongType())])
+    folder = tempfile.mkdtemp(prefix="staging-")
+    staging = Staging(spark, folder, schema)
+    rows = lambda epoch: spark.range(epoch, epoch + 2).select(F.col("id").alias("delivery_id"), F.lit(epoch).cast("long").alias("n"))
+    for epoch in range(19):
+        staging.add(rows(epoch), epoch)
+        if epoch == 7:  # a batch is replayed after a stop, by a new process
+            staging = Staging(spark, folder, schema)
+            staging.add(rows(epoch), epoch)
+    assert sorted(map(tuple, staging.rows().collect())) == sorted((epoch + k, epoch) for epoch in range(19) for k in (0, 1))
+    assert len(staging.table.parts()) <= 3 * 3
+    # what the merges replaced is gone, but for what the stopped process wrote
+    assert len(os.listdir(folder)) <= 3 * 3 + 8
+    known = spark.createDataFrame([(3,), (5,)], "delivery_id long")
+    assert {r.delivery_id for r in staging.lines_of(known).collect()} == {3, 4, 5}
+
+
+def test_a_stream_leaves_no_work_files(spark):
+    f = feeds()
+    base = tempfile.mkdtemp(prefix="stream-")
+    rs = rows_schema(layout.REALIZED)
+    land(spark, f"{base}/catalog", f.files, FEED_FILES)
+    land(spark, f"{base}/lines", f.lines[layout.REALIZED], rs)
+    spark.conf.set("spark.ledgerline.tables", f"{base}/work")
+    try:
+        realized_feed_stream(spark, f"{base}/catalog", f"{base}/lines", f"{base}/table", f"{base}/ckpt", FEED_FILES, rs)
+    finally:
+        spark.conf.unset("spark.ledgerline.tables")
+    assert stored_table(spark, f"{base}/table").count() == 3
+    assert not os.path.exists(f"{base}/work/ledgerline-work") or not os.listdir(f"{base}/work/ledgerline-work")
