@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import materialize
@@ -22,8 +22,9 @@ from .textbytes import buffer_of, map_batches, mix, shingles, slices, word_bound
 BINS = 512
 BITS = 4
 SHINGLE = 5
-#: Documents of neighbouring ids that are read one after the other.
+#: Documents of neighbouring ids that are read one after the other, about; in very large tables a stretch holds more, as there are at most so many of them.
 STRETCH = 4_096
+STRETCHES = 4_000
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -79,14 +80,25 @@ def fingerprint(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), run, f"doc_id {dict(documents.dtypes)['doc_id']}, fingerprint string")
 
 
+def _stretch_of(rows: DataFrame) -> Column:
+    """Number of the stretch that a row's ``doc_id`` lies in; all hold about equally many rows, however ids are spread."""
+    parts = min(STRETCHES, -(-rows.count() // STRETCH))
+    shares = [i / parts for i in range(1, parts)]
+    borders = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 10 * STRETCHES)).first()[0] or [])) if shares else []
+    if not borders:
+        return F.lit(0).cast("long")
+    array = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<bigint>")
+    # binary search for the number of borders up to the id
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(borders).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(array, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)).cast("long")
+
+
 def with_successors(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in stretches of neighbouring ids (``stretch``), each followed by the first row of the next (``extra``).
 
     Rows lie in the order (stretch, extra, doc_id) within a partition; the last stretch is followed by the table's first row.  Texts are shuffled once."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * STRETCH // max(count, 1)))
-    stretch = F.floor((F.col("doc_id") - (low or 0)) / width).cast("long")
+    stretch = _stretch_of(rows)
     firsts = rows.groupBy(stretch.alias("stretch")).agg(F.min("doc_id").alias("doc_id"))
     # one row a stretch: each stretch's first document goes to the one before, the very first to the last
     back = firsts.select("doc_id", F.coalesce(F.lag("stretch").over(Window.orderBy("stretch")), F.max("stretch").over(Window.partitionBy())).alias("before"))

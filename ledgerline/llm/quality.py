@@ -18,6 +18,8 @@ SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8
 #: Documents that the order of the rules is judged by, about.
 SAMPLE = 2_000
+#: Seconds on the sample below which two rules cost the same.
+LEAST = 0.005
 
 
 @dataclass(frozen=True)
@@ -82,19 +84,27 @@ def word_statistics(documents: DataFrame) -> DataFrame:
 
 
 def ordered_by_yield(rules: list[Rule], statistics: DataFrame, sample: int = SAMPLE) -> list[Rule]:
-    """The rules by the share of a sample that each rejects per second of its run, highest first."""
+    """The rules by the share of a sample that each rejects per second of its own work, highest first.
+
+    What a rule that does nothing takes is the overhead of a run and doesn't count."""
     total = statistics.select("doc_id").count()
     some = statistics.filter(F.pmod(F.xxhash64(F.lit("rules"), "doc_id"), F.lit(1 << 30)) < int(min(1, sample / max(total, 1)) * (1 << 30))).cache()
+
+    def run(fails: Column) -> tuple[float, float]:
+        best, share = float("inf"), 0.0
+        for _ in range(3):  # the first run also compiles
+            began = time.perf_counter()
+            share = some.agg(F.avg(F.coalesce(fails, F.lit(False)).cast("int"))).first()[0] or 0.0
+            best = min(best, time.perf_counter() - began)
+        return best, share
+
     try:
         some.count()
+        idle, _ = run(F.col("doc_id").isNull())
         worth = {}
         for rule in rules:
-            best, share = float("inf"), 0.0
-            for _ in range(2):  # the first run also compiles
-                began = time.perf_counter()
-                share = some.agg(F.avg(F.coalesce(rule.fails, F.lit(False)).cast("int"))).first()[0] or 0.0
-                best = min(best, time.perf_counter() - began)
-            worth[rule.name] = share / best
+            seconds, share = run(rule.fails)
+            worth[rule.name] = share / max(seconds - idle, LEAST)
     finally:
         some.unpersist()
     return sorted(rules, key=lambda r: -worth[r.name])

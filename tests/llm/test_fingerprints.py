@@ -1,8 +1,10 @@
 import hashlib
+from collections import Counter
 
 import pytest
 
-from ledgerline.llm.fingerprints import compare_with_edits, fingerprint
+from ledgerline.llm import fingerprints
+from ledgerline.llm.fingerprints import compare_with_edits, fingerprint, with_successors
 
 
 def runs(text):
@@ -30,3 +32,16 @@ def test_equal_texts_have_equal_fingerprints(docs, odd):
     assert rows[0] == rows[1] == rows[2] == "" and rows[3] == rows[4] and len(rows[3]) == 512
     assert fingerprint(docs([])).count() == compare_with_edits(docs([])).count() == 0
     assert compare_with_edits(docs(["alone here"])).first().near_next == 1
+
+
+def test_a_far_off_id_leaves_stretches_even(spark, docs, monkeypatch):
+    monkeypatch.setattr(fingerprints, "STRETCH", 50)
+    ids = [-7, *range(1_000, 1_998), 10**12]
+    rows = with_successors(docs([(i, f"text {i}") for i in ids])).collect()
+    own = [r for r in rows if not r.extra]
+    sizes = Counter(r.stretch for r in own)
+    assert len(own) == len(ids) and len(sizes) == 20 and max(sizes.values()) <= 60
+    # each stretch is followed by the first row of the next, the last by the very first
+    last = {s: max(r.doc_id for r in own if r.stretch == s) for s in sizes}
+    after = {r.stretch: r.doc_id for r in rows if r.extra}
+    assert all(after[s] == ids[(ids.index(last[s]) + 1) % len(ids)] for s in sizes)

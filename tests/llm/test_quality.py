@@ -37,6 +37,13 @@ def test_rules_that_reject_more_for_less_come_first(docs):
     assert [r.name for r in ordered_by_yield([none, all_], rows)] == ["all", "none"]
 
 
+def test_of_rules_that_reject_alike_the_cheaper_comes_first(docs):
+    rows = word_statistics(docs([PROSE * 20] * 300))
+    slow = Rule("slow", F.length(F.regexp_replace(F.repeat("text", 20), r"\p{L}", "")) > 0)
+    cheap = Rule("cheap", F.col("n_words") > 0)
+    assert [r.name for r in ordered_by_yield([slow, cheap], rows)] == ["cheap", "slow"]
+
+
 def test_long_texts_need_no_more_distinct_words(docs):
     rule = [r for r in usual_rules() if r.name == "few distinct words"]
     # made-up texts of 20,000 words, of which 1,000 and 100 are distinct
