@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import layout
 from ledgerline.functions.columns import format_accounting
 from ledgerline.operators.reconcile import reconcile
-from ledgerline.plans import history, ledger, quality, runs, securities, statements, typed
+from ledgerline.plans import dollars, history, ledger, quality, runs, securities, statements, typed
 from ledgerline.sources.feeds import current_deliveries as _current_deliveries
 from ledgerline.sources.feeds import current_of_feed, rows_of_current
 from ledgerline.sources.tables import Tables
@@ -175,6 +175,20 @@ def daily_pl_history(spark: SparkSession, source: str) -> DataFrame:
     return _history_store(spark, source, "daily_pl_history", s, layout.DAILY_KEY, layout.DAILY_MEASURES)
 
 
+def daily_pl_in_dollars(spark: SparkSession, source: str) -> DataFrame:
+    """Daily P&L per listed account and business date in US dollars, stored
+    partitioned by business date."""
+    t = Tables(spark, source)
+    s = dollars.daily_pl_in_dollars(t.feed_files, t.daily_rows, t.account_list, t.fx_rates)
+    return _history_store(spark, source, "daily_pl_in_dollars", s, layout.DAILY_KEY, [*layout.DAILY_MEASURES, "unconverted_lines"])
+
+
+def value_at_risk_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """One-day value at risk per listed account in US dollars, and the dates
+    whose loss exceeded it."""
+    return dollars.value_at_risk_backtest(daily_pl_in_dollars(spark, source)).orderBy("business_date", "is_total", layout.DAILY_KEY)
+
+
 def daily_mtd_history(spark: SparkSession, source: str) -> DataFrame:
     """Today and month-to-date daily P&L per listed account and business
     date with totals, stored partitioned by business date."""

@@ -15,6 +15,7 @@ TABLES = (
     "statement_cells",
     "account_list",
     "report_runs",
+    "fx_rates",
 )
 
 

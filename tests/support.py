@@ -8,7 +8,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ("feed_files", "realized_rows", "daily_rows", "statement_cells", "account_list", "report_runs")
+TABLES = ("feed_files", "realized_rows", "daily_rows", "statement_cells", "account_list", "report_runs", "fx_rates")
 
 
 def data_dir(name: str) -> str:
