@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from builders import FEED_FILES, Feeds, accounts, rows_schema
+from builders import FEED_FILES, Feeds, accounts, rows_schema, runs
 from support import canon_rows
 from ledgerline import layout
 from ledgerline.plans import history
@@ -17,6 +17,7 @@ from ledgerline.plans.backfill import backfill_reconciliation, backfilled
 from ledgerline.plans.typed import typed_feed
 from ledgerline.storage import PartTable, stored_table
 from ledgerline.streaming.feeds import Staging, realized_feed_stream, reconciliation_stream
+from ledgerline.streaming.runs import report_run_stream, served_runs
 
 HDR = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
 DHDR = ["AccountNumber", "TodayRealizedPL", "TodayCouponInterest", "TodayTotalPL"]
@@ -165,3 +166,24 @@ def test_a_stream_leaves_no_work_files(spark):
         spark.conf.unset("spark.ledgerline.tables")
     assert stored_table(spark, f"{base}/table").count() == 3
     assert not os.path.exists(f"{base}/work/ledgerline-work") or not os.listdir(f"{base}/work/ledgerline-work")
+
+
+def test_served_requests_share_few_files(spark):
+    f = feeds()
+    ff, rl, dl = f.frames(spark)
+    base = tempfile.mkdtemp(prefix="requests-")
+    items = [(n, ("realized", "daily", "reconcile")[n % 3], "2024-01-05", ["EAA"], "core_pl", dt.datetime(2024, 1, 5, 10)) for n in range(30)]
+    asked = runs(spark, items)
+
+    def serve(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/land")
+        report_run_stream(spark, f"{base}/land", asked.schema, ff, rl, dl, accounts(spark, ["A01", "A02"]), f"{base}/store", f"{base}/ckpt")
+        return {r.run_id: (r.status, r.rows) for r in served_runs(spark, f"{base}/store").collect()}
+
+    ok = {n: ("ok", 2) for n in range(30)}
+    assert serve(asked.where("run_id < 20")) == {n: ok[n] for n in range(20)}
+    # request 3 comes again, for a date without files: its later outcome counts
+    again = runs(spark, [(3, "realized", "2024-02-05", ["EAA"], "core_pl", dt.datetime(2024, 2, 5, 10))])
+    assert serve(asked.where("run_id >= 20").union(again)) == ok | {3: ("failed", 0)}
+    folders = [d for d, _, files in os.walk(f"{base}/store") if any(n.endswith(".parquet") for n in files)]
+    assert len(folders) == 5 * 2  # one a table and batch, however many requests there are
