@@ -4,8 +4,11 @@ The lines of both feeds are summed per delivery and account first, into tables
 with a part per month (``ledger.delivery_sums``); no batch of dates reads a line
 again.  Each batch then writes its dates and switches them into the table together,
 so a date is there whole or not at all, and the table itself says which dates are
-complete.  A run that stops anywhere leaves the table as the last batch made it; the
-next run goes on from there, and a finished backfill has nothing left to do.
+complete.  Each batch takes twice the dates of the one before: what a batch costs
+besides its dates is paid few times however long the history is, and a stop loses
+about half of a run's work at most.  A run that stops anywhere leaves the table as the
+last batch made it; the next run goes on from there, and a finished backfill has
+nothing left to do.
 """
 
 from __future__ import annotations
@@ -45,16 +48,19 @@ def backfill_reconciliation(
 ) -> int:
     """Write the reconciliation history into the stored table ``<table>/data``
     for every candidate date that it lacks; returns the number of batches
-    written.  ``max_batches`` bounds the work of one call (the rest is left for
-    the next call)."""
+    written.  The first batch of a call has ``dates_per_batch`` dates, each further
+    one twice as many as the last.  ``max_batches`` bounds the work of one call (the
+    rest is left for the next call)."""
     spark = feed_files.sparkSession
     stored = PartTable(spark, f"{table}/data")
     done = stored.parts()
     # the open dates are few (one per business day) and drive the loop
     days = sorted(r[0] for r in candidate_dates(feed_files).collect() if r[0].isoformat() not in done)
-    batches = [days[i : i + dates_per_batch] for i in range(0, len(days), dates_per_batch)]
-    if max_batches is not None:
-        batches = batches[:max_batches]
+    batches: list[list] = []
+    while days and len(batches) != max_batches:
+        size = dates_per_batch << len(batches)
+        batches.append(days[:size])
+        days = days[size:]
     sums = {feed: PartTable(spark, f"{table}/sums-{feed}") for feed in layout.FEEDS}
     if batches:
         for feed, rows in ((layout.REALIZED, realized_rows), (layout.DAILY, daily_rows)):

@@ -187,3 +187,16 @@ def test_served_requests_share_few_files(spark):
     assert serve(asked.where("run_id >= 20").union(again)) == ok | {3: ("failed", 0)}
     folders = [d for d, _, files in os.walk(f"{base}/store") if any(n.endswith(".parquet") for n in files)]
     assert len(folders) == 5 * 2  # one a table and batch, however many requests there are
+
+
+def test_backfill_takes_few_batches(spark):
+    # made-up deliveries of seven dates
+    f = Feeds()
+    for n in range(7):
+        f.deliver(2 * n, "EAA", layout.REALIZED, f"202401{10 + n}", HDR, [("A01", str(n), "1", "0")])
+        f.deliver(2 * n + 1, "EAA", layout.DAILY, f"202401{10 + n}", DHDR, [("A01", "5", "1", "0")])
+    ff, rl, dl = f.frames(spark)
+    table = tempfile.mkdtemp(prefix="backfill-") + "/recon"
+    assert backfill_reconciliation(ff, rl, dl, accounts(spark, ["A01"]), table, dates_per_batch=1) == 3
+    got = {r.business_date.day: r.RealizedPL_TodayRealizedPL for r in backfilled(spark, table).where("not is_total").collect()}
+    assert got == {10 + n: n for n in range(7)}
