@@ -1,6 +1,7 @@
 """Stored tables replace their earlier content, and size checks follow the data."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
@@ -79,3 +80,18 @@ def test_stored_tables_lie_where_the_setting_says(spark):
     finally:
         spark.conf.unset("spark.ledgerline.tables")
     assert tables_root(spark) == before
+
+
+def test_a_task_lists_many_folders(spark):
+    table = PartTable(spark, tempfile.mkdtemp(prefix="parts-"))
+    table.put_by(spark.range(100), "id", [str(n) for n in range(100)])
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        rows = table.read(spark.range(1).schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 32
+    assert rows.count() == 100
