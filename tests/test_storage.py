@@ -95,3 +95,12 @@ def test_a_task_lists_many_folders(spark):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 32
     assert rows.count() == 100
+
+
+def test_reports_of_many_runs_share_files(spark):
+    from ledgerline.plans.jobs import _store_runs
+
+    source = tempfile.mkdtemp(prefix="runs-")
+    kept = _store_runs(spark.range(50).selectExpr("id as run_id", "id * 2 as n"), spark, source, "report", ["run_id", "n"])
+    assert sorted(map(tuple, kept.collect())) == [(n, 2 * n) for n in range(50)]
+    assert len(kept.inputFiles()) < 10
