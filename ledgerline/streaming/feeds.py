@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from ledgerline import layout
 from ledgerline.plans import history, typed
 from ledgerline.sources.feeds import deliveries
-from ledgerline.storage import PartTable, short_lived_work
+from ledgerline.storage import PartTable, materialize, short_lived_work
 
 KIND = "__kind"
 
@@ -103,17 +103,17 @@ def _by_dates(catalog_all: DataFrame, dates: list) -> DataFrame:
 
 
 def _run(stream: DataFrame, staged: dict[str, Staging], update, checkpoint: str) -> None:
-    """Stage each batch by kind, then let ``update`` bring the stored table up to date."""
+    """Stage each batch by kind, then let ``update`` bring the stored table up to date.
+
+    A batch is read several times, so it lies in work files: each pass reads only the kind
+    and columns it needs, in splits of a bounded size, and no executor holds the batch."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            with short_lived_work(batch.sparkSession):
-                for kind, staging in staged.items():
-                    staging.add(batch.where(F.col(KIND) == kind), epoch)
-                update(batch)
-        finally:
-            batch.unpersist()
+        with short_lived_work(batch.sparkSession):
+            batch = materialize(batch, "batch")
+            for kind, staging in staged.items():
+                staging.add(batch.where(F.col(KIND) == kind), epoch)
+            update(batch)
 
     query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()

@@ -16,7 +16,7 @@ from ledgerline.plans import history
 from ledgerline.plans.backfill import backfill_reconciliation, backfilled
 from ledgerline.plans.typed import typed_feed
 from ledgerline.storage import PartTable, stored_table
-from ledgerline.streaming.feeds import Staging, realized_feed_stream, reconciliation_stream
+from ledgerline.streaming.feeds import Staging, _touched_dates, realized_feed_stream, reconciliation_stream
 from ledgerline.streaming.runs import report_run_stream, served_runs
 
 HDR = ["Account", "TodayRealizedPL", "TodayCouponInterest", "TodayCouponPayment"]
@@ -168,6 +168,25 @@ def test_a_stream_leaves_no_work_files(spark):
     assert not os.path.exists(f"{base}/work/ledgerline-work") or not os.listdir(f"{base}/work/ledgerline-work")
 
 
+def test_a_batch_is_read_from_files(spark, monkeypatch):
+    f = feeds()
+    base = tempfile.mkdtemp(prefix="stream-")
+    rs = rows_schema(layout.REALIZED)
+    land(spark, f"{base}/catalog", f.files, FEED_FILES)
+    land(spark, f"{base}/lines", f.lines[layout.REALIZED], rs)
+    seen = []
+
+    def touched(batch, catalog):
+        seen.append((batch.storageLevel.useMemory, bool(batch.inputFiles())))
+        return _touched_dates(batch, catalog)
+
+    monkeypatch.setattr("ledgerline.streaming.feeds._touched_dates", touched)
+    realized_feed_stream(spark, f"{base}/catalog", f"{base}/lines", f"{base}/table", f"{base}/ckpt", FEED_FILES, rs)
+    # no task takes a whole cached block, which is as large as its text is when unpacked
+    assert seen == [(False, True)]
+    assert stored_table(spark, f"{base}/table").count() == 3
+
+
 def test_served_requests_share_few_files(spark):
     f = feeds()
     ff, rl, dl = f.frames(spark)
