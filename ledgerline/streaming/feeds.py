reconciliation_stream: stage sums per delivery and account, not lines

Symptom: reconciliation_stream wrote every arriving line twice in full width, shuffled it to sort it, and read all staged lines of a touched date again in later batches.
Evidence: over 0.10 GB of feed tables it read 10.56 million rows, shuffled 345 MB and took 936 CPU seconds a GB; writing and sorting whole lines took over half of the CPU time.
Fix: a batch's lines are read once, in the columns that are summed, and added up per delivery and account; these sums are staged, and dates are recomputed from them. Staging of an earlier version has another layout, so such a stream must start with a new table and checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1730 -> 930 s, shuffle 3.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.55 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 6689 -> 3152 s, shuffle 20.55 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 32.80 -> 14.96 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 218 -> 302 MB; with hot keys, at 1 GB of input CPU 1711 -> 906 s, shuffle 3.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.54 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 218 -> 75 MB.

@@ -17,6 +17,9 @@ and, in ``foreachBatch``:
    (lines are staged in the order of their delivery, so a batch skips most
    others), and switches them into the stored table together.
 
+The reconciliation needs no single lines, so it stages their sums per delivery and
+account: a batch's lines are read once, in the few columns that are summed.
+
 The stored table therefore always equals the batch job over the input seen
 so far, and the query's checkpoint makes a stop and restart resume without
 losing or double counting anything.  Table and checkpoint belong together: a
@@ -30,12 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import layout
-from ledgerline.plans import history, typed
+from ledgerline.functions.columns import amount, is_malformed, sum_amount
+from ledgerline.plans import history, ledger, typed
 from ledgerline.sources.feeds import deliveries
 from ledgerline.storage import PartTable, materialize, short_lived_work
 
 KIND = "__kind"
 
+#: Measures that the summaries of a reconciliation need.
+RECONCILED = {layout.REALIZED: layout.REALIZED_MEASURES, layout.DAILY: layout.DAILY_MEASURES}
+
 
 #: Parts of one size that staging merges into one.
 MERGE = 8
@@ -102,15 +109,30 @@ def _by_dates(catalog_all: DataFrame, dates: list) -> DataFrame:
     return d.where(F.col("business_date").isin(dates)).select(*catalog_all.columns)
 
 
-def _run(stream: DataFrame, staged: dict[str, Staging], update, checkpoint: str) -> None:
-    """Stage each batch by kind, then let ``update`` bring the stored table up to date.
+def _summed(batch: DataFrame) -> DataFrame:
+    """``batch`` with the lines of each delivery and account summed, of both feeds in one pass; catalog rows stay."""
+    measures = list(dict.fromkeys([*RECONCILED[layout.REALIZED], *RECONCILED[layout.DAILY]]))
+    return batch.groupBy(*[c for c in batch.columns if c not in measures]).agg(
+        *[sum_amount(amount(m)).alias(m) for m in measures],
+        *[F.count(F.when(is_malformed(m), 1)).alias(ledger.malformed_count(m)) for m in measures],
+    )
+
+
+def _sums_schema(feed: str) -> T.StructType:
+    """Columns of the staged sums of ``feed``."""
+    names = ["delivery_id", layout.FEED_KEY[feed], *RECONCILED[feed], *map(ledger.malformed_count, RECONCILED[feed])]
+    return T.StructType([ledger.sums_schema(feed)[name] for name in names])
+
+
+def _run(stream: DataFrame, staged: dict[str, Staging], update, checkpoint: str, prepare=lambda batch: batch) -> None:
+    """Stage each batch by kind, as ``prepare`` makes it, then let ``update`` bring the stored table up to date.
 
     A batch is read several times, so it lies in work files: each pass reads only the kind
     and columns it needs, in splits of a bounded size, and no executor holds the batch."""
 
     def process(batch: DataFrame, epoch: int) -> None:
         with short_lived_work(batch.sparkSession):
-            batch = materialize(batch, "batch")
+            batch = materialize(prepare(batch), "batch")
             for kind, staging in staged.items():
                 staging.add(batch.where(F.col(KIND) == kind), epoch)
             update(batch)
@@ -176,23 +198,25 @@ def reconciliation_stream(
     business date) up to date as deliveries and lines of both feeds arrive; each
     touched date is recomputed from all input staged so far, so a late or
     corrected file revises its date and a superseded delivery's effect
-    disappears."""
+    disappears.  The sums of all accounts are staged, so a change of the list
+    counts for every date that is computed after it."""
     catalog = Staging(spark, f"{table}__staging/catalog", catalog_schema)
-    realized = Staging(spark, f"{table}__staging/realized", realized_schema)
-    daily = Staging(spark, f"{table}__staging/daily", daily_schema)
+    realized = Staging(spark, f"{table}__staging/realized", _sums_schema(layout.REALIZED))
+    daily = Staging(spark, f"{table}__staging/daily", _sums_schema(layout.DAILY))
 
     def update(batch: DataFrame) -> None:
         dates = _touched_dates(batch, catalog.rows())
         if dates:
             scope = _by_dates(catalog.rows(), dates)
-            s = history.reconciliation_history(scope, realized.lines_of(scope), daily.lines_of(scope), account_list)
+            s = history.reconciliation_history(scope, realized.lines_of(scope), daily.lines_of(scope), account_list, summed=True)
             _replace_dates(s.rows, table, dates)
 
+    lines = {
+        layout.REALIZED: _read_stream(spark, realized_folder, realized_schema, max_files_per_batch),
+        layout.DAILY: _read_stream(spark, daily_folder, daily_schema, max_files_per_batch),
+    }
     stream = _envelope(
         _read_stream(spark, catalog_folder, catalog_schema, max_files_per_batch),
-        {
-            layout.REALIZED: _read_stream(spark, realized_folder, realized_schema, max_files_per_batch),
-            layout.DAILY: _read_stream(spark, daily_folder, daily_schema, max_files_per_batch),
-        },
+        {feed: r.select("delivery_id", layout.FEED_KEY[feed], *RECONCILED[feed]) for feed, r in lines.items()},
     )
-    _run(stream, {"delivery": catalog, layout.REALIZED: realized, layout.DAILY: daily}, update, checkpoint)
+    _run(stream, {"delivery": catalog, layout.REALIZED: realized, layout.DAILY: daily}, update, checkpoint, _summed)

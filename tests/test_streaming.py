@@ -96,6 +96,37 @@ def test_reconciliation_stream_matches_history(spark):
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
+def test_reconciliation_stream_stages_sums(spark):
+    # made-up deliveries: a repeated line, a line without an account, a malformed amount of an account that is not listed
+    # and one that leaves its date out, until a redelivery corrects it
+    f = Feeds()
+    f.deliver(1, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "1", "1", "0"), ("A01", "1", "1", "0"), (None, "9", "1", "0"), ("A09", "x", "1", "0")])
+    f.deliver(2, "EAA", layout.DAILY, "20240104", DHDR, [("A01", "2", None, "0"), ("A02", "3", "1", "0")])
+    f.deliver(3, "EAA", layout.REALIZED, "20240105", HDR, [("A01", "(4.00)", "1", "0")])
+    f.deliver(4, "EAA", layout.DAILY, "20240105", DHDR, [("A01", "4", "1", "0")])
+    f.deliver(5, "EAA", layout.REALIZED, "20240105", HDR, [("A01", "-4", "1", "0")], dt.datetime(2024, 1, 6, 9))
+    base = tempfile.mkdtemp(prefix="recon-stream-")
+    rs, ds = rows_schema(layout.REALIZED), rows_schema(layout.DAILY)
+    acc = accounts(spark, ["A01", "A02"])
+    ff, rl, dl = f.frames(spark)
+    # the first line of delivery 1 comes a batch before its others, and its catalog row comes twice
+    batches = [({1, 2, 3, 4}, f.lines[layout.REALIZED][:1]), ({1}, f.lines[layout.REALIZED][1:5]), ({5}, f.lines[layout.REALIZED][5:])]
+    for n, (ids, realized) in enumerate(batches):
+        land(spark, f"{base}/catalog", [x for x in f.files if x[0] in ids], FEED_FILES)
+        land(spark, f"{base}/realized", realized, rs)
+        land(spark, f"{base}/daily", f.lines[layout.DAILY] if n == 0 else [], ds)
+        reconciliation_stream(spark, f"{base}/catalog", f"{base}/realized", f"{base}/daily", acc, f"{base}/table", f"{base}/ckpt", FEED_FILES, rs, ds)
+        if n == 1:
+            assert {r.business_date.day for r in stored_table(spark, f"{base}/table").collect()} == {4}
+    want = history.reconciliation_history(ff, rl, dl, acc).rows
+    assert canon_rows(stored_table(spark, f"{base}/table").select(*want.columns).collect()) == canon_rows(want.collect())
+    # one row per batch, delivery and account, not one per line
+    staged = PartTable(spark, f"{base}/table__staging/realized")
+    rows = spark.read.parquet(*staged.parts().values())
+    assert "source_file" not in rows.columns
+    assert sorted((r.delivery_id, r.Account or "", r.TodayRealizedPL) for r in rows.collect()) == [(1, "", 9), (1, "A01", 1), (1, "A01", 1), (1, "A09", 0), (3, "A01", 0), (5, "A01", -4)]
+
+
 def test_backfill_restart_equals_one_run(spark, monkeypatch):
     f = feeds()
     ff, rl, dl = f.frames(spark)
