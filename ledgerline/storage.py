realized_feed_stream: type lines once for the table and the quarantine

Symptom: for each batch, realized_feed_stream read the staged lines of the touched dates twice: once for the typed table, once for the quarantine of malformed lines.
Evidence: over 0.03 GB of feed tables it read 6.72 million rows and took 2609 CPU seconds a GB; the second pass read 1.08 million lines and checked 15 amounts of each again.
Fix: one pass types all lines and writes the malformed ones, as they were, beside the table; the quarantine takes them from there. stored_table doesn't show the column that holds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 981 s, shuffle 1.74 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.48 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5442 -> 3536 s, shuffle 10.48 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 14.93 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1242 -> 899 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.45 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 #: Tasks that list the folders of a stored table, at most.
 LISTING_TASKS = 32
 
+#: Column of a row that is kept apart from a table: the row before it was changed for the table.
+AS_IT_WAS = "as_it_was"
+
 _work_folders: list[str] = []
 _block = threading.local()
 
@@ -194,6 +197,22 @@ class PartTable:
         made = {f.getPath().getName() for f in self._files.listStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder))}
         self.switch(parts | {n: f"{folder}/part={n}" if f"part={n}" in made else None for n in names}, newest)
 
+    def put_apart_by(self, df: DataFrame, flag: str, column: str, names: Sequence[str]) -> DataFrame:
+        """Do as ``put_by`` with the rows whose ``flag`` is false; return those where it is true.
+
+        One pass over ``df`` writes both; the second kind lies beside the table and is not part of it."""
+        newest, folder, parts = self.newest(), f"{self.path}/{uuid.uuid4().hex}", self.parts()
+        df.withColumn("part", F.col(column).cast("string")).hint("rebalance", flag, "part").write.partitionBy(flag, "part").parquet(folder)
+        top = self._files.listStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder))
+        kinds = {f.getPath().getName(): f.getPath() for f in top}
+        own = kinds.get(f"{flag}=false")
+        made = {f.getPath().getName() for f in self._files.listStatus(own)} if own else set()
+        self.switch(parts | {n: f"{folder}/{flag}=false/part={n}" if f"part={n}" in made else None for n in names}, newest)
+        schema = df.drop(flag).schema
+        if f"{flag}=true" not in kinds:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{folder}/{flag}=true").select(*schema.names)
+
     def read(self, schema: StructType, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of the parts ``names`` alone; other parts are not listed or read."""
         folders = [f for n, f in self.parts().items() if f and (names is None or n in names)]
@@ -230,5 +249,5 @@ def store_apart(df: DataFrame, flag: str, path: str, partition_by: Sequence[str]
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """What ``store_table`` last stored at ``path``."""
-    return _read_folders(spark, [f for f in PartTable(spark, path).parts().values() if f])
+    """What ``store_table`` last stored at ``path``, without what only rows apart from the table hold."""
+    return _read_folders(spark, [f for f in PartTable(spark, path).parts().values() if f]).drop(AS_IT_WAS)

@@ -170,9 +170,10 @@ def realized_feed_stream(
         dates = _touched_dates(batch, catalog.rows())
         if dates:
             scope = _by_dates(catalog.rows(), dates)
-            rows = lines.lines_of(scope)
-            _replace_dates(typed.quarantined_rows(scope, rows, layout.REALIZED), f"{table}__quarantine", dates)
-            _replace_dates(typed.typed_feed(scope, rows, layout.REALIZED), table, dates)
+            # the lines are read and typed once for both tables
+            rows = typed.typed_feed(scope, lines.lines_of(scope), layout.REALIZED, all_rows=True)
+            malformed = PartTable(batch.sparkSession, table).put_apart_by(rows, "malformed", "business_date", [d.isoformat() for d in dates])
+            _replace_dates(typed.quarantined_rows(malformed), f"{table}__quarantine", dates)
 
     stream = _envelope(
         _read_stream(spark, catalog_folder, catalog_schema, max_files_per_batch),

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from builders import FEED_FILES, Feeds, accounts, rows_schema, runs
 from support import canon_rows
 from ledgerline import layout
-from ledgerline.plans import history
+from ledgerline.plans import history, typed
 from ledgerline.plans.backfill import backfill_reconciliation, backfilled
 from ledgerline.plans.typed import typed_feed
 from ledgerline.storage import PartTable, stored_table
@@ -77,6 +77,27 @@ def test_realized_stream_quarantines_malformed_lines(spark):
     assert seen == [[(1, "(1.00)"), (2, "(2.00)")], [(2, "(2.00)")]]
 
 
+def test_realized_stream_types_lines_once(spark, monkeypatch):
+    # made-up deliveries: the first date has only malformed lines, one of them twice; the second has no malformed line, the third no line
+    f = Feeds()
+    f.deliver(1, "EAA", layout.REALIZED, "20240104", HDR, [("A01", "(1.00)", "1", "0"), ("A01", "(1.00)", "1", "0")])
+    f.deliver(2, "EAA", layout.REALIZED, "20240105", HDR, [("A02", "2", None, "0"), (None, "2", "1", "0")])
+    f.deliver(3, "EAA", layout.REALIZED, "20240108", HDR, [])
+    base = tempfile.mkdtemp(prefix="stream-")
+    rs, picked, pick = rows_schema(layout.REALIZED), [], typed.rows_of_current
+    monkeypatch.setattr(typed, "rows_of_current", lambda *a, **b: picked.append(a) or pick(*a, **b))
+    for ids in ({1}, {2, 3}):
+        land(spark, f"{base}/catalog", [x for x in f.files if x[0] in ids], FEED_FILES)
+        land(spark, f"{base}/lines", [r for r in f.lines[layout.REALIZED] if r[0] in ids], rs)
+        realized_feed_stream(spark, f"{base}/catalog", f"{base}/lines", f"{base}/table", f"{base}/ckpt", FEED_FILES, rs)
+    assert len(picked) == 2  # once a batch, for the table and the quarantine
+    got, kept = stored_table(spark, f"{base}/table"), stored_table(spark, f"{base}/table__quarantine")
+    assert got.columns == typed.typed_columns(layout.REALIZED)
+    assert sorted((r.delivery_id, r.Account or "") for r in got.collect()) == [(2, ""), (2, "A02")]
+    assert kept.columns == [*rs.names, "entity", "business_date"]
+    assert [(r.delivery_id, r.TodayRealizedPL) for r in kept.collect()] == [(1, "(1.00)")] * 2
+
+
 def test_reconciliation_stream_matches_history(spark):
     f = feeds()
     base = tempfile.mkdtemp(prefix="recon-stream-")
